@@ -39,10 +39,17 @@ from lanevault.sources.tables import read_table
 
 
 class Estate:
-    def __init__(self, spark: SparkSession, root: str, machine_types: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        machine_types: DataFrame | None = None,
+        requests: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._machine_types_df = machine_types
+        self._requests_df = requests
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -57,6 +64,8 @@ class Estate:
 
     @cached_property
     def requests(self) -> DataFrame:
+        if self._requests_df is not None:
+            return self._requests_df
         return self.table("archive_requests")
 
     @cached_property

@@ -27,7 +27,12 @@ from lanevault.operators import (
 )
 from lanevault.operators.catalog import CATALOG_COLUMNS
 from lanevault.operators.checks import check_path_vs_header as _checks, mismatch_report as _mismatches, undersized_files as _undersized
+from lanevault.plans.archive import write_manifests
 from lanevault.plans.estate import Estate
+from lanevault.streaming import copies as stream_copies
+from lanevault.streaming import listing as stream_listing
+from lanevault.streaming import verdicts as stream_verdicts
+from lanevault.streaming.sources import read_table_stream
 from lanevault.sources.heads import read_first_lines as _read_first_lines
 from lanevault.sources.machine_types import load_machine_types as _load_machine_types
 
@@ -331,3 +336,41 @@ def stream_copy_progress_batch(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the live copy state (what the stream converges to)."""
     return copylog.copy_progress(_estate(spark, root).copy_events)
 
+
+
+# ----------------------------------------------------------------- manifests and streams
+
+
+def publish_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Build manifests from the copy log and write them under a fresh storage folder."""
+    manifests = copylog.manifests_from_events(_estate(spark, root).copy_events)
+    base = job_dir(spark, "publish_manifests", fresh=True)
+    saved = f"{base}/manifests"
+    manifests.write.parquet(saved)
+    manifests = spark.read.parquet(saved)
+    write_manifests(manifests, f"{base}/storage", f"{base}/written")
+    return manifests
+
+
+def stream_listing_dedup(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "stream_listing_dedup", fresh=True)
+    stream = read_table_stream(spark, root, "fs_entries")
+    return stream_listing.stream_listing_dedup(stream, f"{base}/rows", f"{base}/checkpoint")
+
+
+def stream_new_r1_files(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "stream_new_r1_files", fresh=True)
+    stream = read_table_stream(spark, root, "fs_entries")
+    return stream_listing.stream_new_r1_files(stream, f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_copy_progress(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "stream_copy_progress", fresh=True)
+    stream = read_table_stream(spark, root, "copy_events")
+    return stream_copies.stream_copy_progress(stream, f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_request_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "stream_request_verdicts", fresh=True)
+    stream = read_table_stream(spark, root, "archive_requests")
+    return stream_verdicts.stream_request_verdicts(stream, root, f"{base}/out", f"{base}/checkpoint")
