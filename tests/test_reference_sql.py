@@ -12,9 +12,13 @@ from tests.conftest import data_dir
 REFERENCE = reference_queries()
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+# sf0.01, plus a small copy of the tables with nulls, repeated rows and keys.
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def folder(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -25,4 +29,4 @@ def con(folder):
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_matches_reference(name, spark, folder, con):
     df = getattr(jobs, name)(spark, folder)
-    assert_same(df, con, REFERENCE[name], name)
+    assert_same(df, con, REFERENCE[name], f"{name} at {folder}")
