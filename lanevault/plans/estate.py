@@ -1,9 +1,15 @@
-"""One storage estate's tables and the derived frames every job shares.
+"""One storage estate's tables and the derived frames the jobs share.
 
 ``Estate`` reads the raw tables from a folder and builds each derived frame
-once per instance. The decoded header table is checkpointed to the shared
-folder, so a FASTQ head is decoded once per job, and lineage stays short when
-executors are lost.
+once per instance. Decoded header tables are checkpointed to the shared
+folder, so a FASTQ head is decoded at most once per job and lineage stays
+short when executors are lost.
+
+Request jobs (read sets, checks, verdicts, plans) only ever look at the files
+their requests name. Their frames are therefore built over the requested
+paths only: the listing rows, heads and catalog rows of those paths are
+selected with semi-joins first, so the per-file parsing runs on a few rows
+per request instead of on every file of the estate.
 """
 
 from __future__ import annotations
@@ -54,6 +60,8 @@ class Estate:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    # -- raw tables -----------------------------------------------------------
+
     @cached_property
     def fs(self) -> DataFrame:
         return self.table("fs_entries")
@@ -83,6 +91,8 @@ class Estate:
             df = load_machine_types(self.table("machine_type_lines"))
         return MachineTypes.of(df)
 
+    # -- estate-wide frames ---------------------------------------------------
+
     @cached_property
     def listing(self) -> DataFrame:
         """Current state per path (latest listing row)."""
@@ -102,20 +112,21 @@ class Estate:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Parsed latest header per path, materialized once in the shared folder."""
+        """Parsed latest header of every captured path, materialized once."""
+        return self.headers_for(None)
+
+    def headers_for(self, paths: DataFrame | None) -> DataFrame:
+        """Parsed latest headers of ``paths`` (all captured paths when None), checkpointed."""
         shared_dir(self.spark)
-        parsed = parse_fastq_headers(self.decoded_heads)
-        return parsed.checkpoint(eager=True)
+        heads = self.heads.select("path", "head_gz", "captured_at")
+        if paths is not None:
+            heads = heads.join(paths.select("path").distinct(), "path", "left_semi")
+        return parse_fastq_headers(decoded_latest_heads(heads)).checkpoint(eager=True)
 
     @cached_property
     def wide_catalog(self) -> DataFrame:
         return build_wide_catalog(fastq_paths(self.fs), self.headers, self.machine_types)
 
-    def non_dir_listing(self) -> DataFrame:
-        return self.listing.where(~F.col("is_dir"))
-
-    # -- request pipeline -------------------------------------------------
-
     @cached_property
     def name_fields(self) -> DataFrame:
         return classify_fastq_names(self.fs)
@@ -132,18 +143,75 @@ class Estate:
     def bad_lanes(self) -> DataFrame:
         return non_digit_lanes(self.headers)
 
+    # -- request-scoped frames ------------------------------------------------
+
+    @cached_property
+    def r1_headers(self) -> DataFrame:
+        """Headers of the requested R1 files: their lane names the companions."""
+        return self.headers_for(self.requests.select(F.col("r1_path").alias("path")))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a request-scoped frame (a few rows per request) to cut its lineage."""
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def members(self) -> DataFrame:
-        return expand_read_sets(self.requests, self.headers)
+        return self._materialize(expand_read_sets(self.requests, self.r1_headers))
+
+    @cached_property
+    def request_paths(self) -> DataFrame:
+        """Every path a request names: members (R1 included) and sample sheets."""
+        return (
+            self.members.select("path")
+            .unionByName(self.requests.select(F.col("sample_sheet_path").alias("path")))
+            .distinct()
+        )
+
+    @cached_property
+    def request_fs(self) -> DataFrame:
+        """Listing rows of requested paths only."""
+        return self._materialize(self.fs.join(self.request_paths, "path", "left_semi"))
+
+    @cached_property
+    def request_headers(self) -> DataFrame:
+        """Headers of all members: R1 headers plus the companions' (each decoded once)."""
+        companions = self.members.where(F.col("ordinal") > 0).select("path").join(
+            self.r1_headers.select("path"), "path", "left_anti"
+        )
+        return self.r1_headers.unionByName(self.headers_for(companions))
+
+    @cached_property
+    def request_file_paths(self) -> DataFrame:
+        return listed_file_paths(self.request_fs)
+
+    @cached_property
+    def request_listing(self) -> DataFrame:
+        return current_listing(self.request_fs)
+
+    @cached_property
+    def request_catalog(self) -> DataFrame:
+        return self._materialize(
+            build_wide_catalog(fastq_paths(self.request_fs), self.request_headers, self.machine_types)
+        )
+
+    @cached_property
+    def request_checks(self) -> DataFrame:
+        return check_path_vs_header(self.request_catalog)
 
     @cached_property
     def mixed_runs(self) -> DataFrame:
-        return mixed_run_sets(self.members, self.headers)
+        return mixed_run_sets(self.members, self.request_headers)
 
     @cached_property
     def member_facts(self) -> DataFrame:
         return member_facts(
-            self.members, self.file_paths, self.listing, self.checks, self.headers, self.barcodes_missing
+            self.members,
+            self.request_file_paths,
+            self.request_listing,
+            self.request_checks,
+            self.request_headers,
+            missing_barcodes(self.request_headers),
         )
 
     @cached_property
@@ -152,29 +220,38 @@ class Estate:
 
     @cached_property
     def destinations(self) -> DataFrame:
-        all_paths = self.fs.select("path").distinct()
-        return archive_destinations(self.requests, all_paths, self.headers, self.machine_types)
+        r1_listed = self.fs.select("path").join(
+            self.requests.select(F.col("r1_path").alias("path")), "path", "left_semi"
+        ).distinct()
+        return self._materialize(archive_destinations(self.requests, r1_listed, self.r1_headers, self.machine_types))
+
+    @cached_property
+    def destination_dirs(self) -> DataFrame:
+        """Listed directories that some request would write to."""
+        wanted = self.destinations.select(F.col("archive_path").alias("path")).where(F.col("path").isNotNull())
+        return listed_dir_paths(self.fs.join(wanted, "path", "left_semi"))
 
     @cached_property
     def unresolved(self) -> DataFrame:
-        return unresolved_companions(self.members, self.headers, self.name_fields)
+        r1_names = classify_fastq_names(self.request_fs)
+        return unresolved_companions(self.members, self.r1_headers, r1_names)
 
     @cached_property
     def sheets_missing(self) -> DataFrame:
-        return missing_sample_sheets(self.requests, self.file_paths)
+        return missing_sample_sheets(self.requests, self.request_file_paths)
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        errors = member_errors(self.members, self.file_paths, self.wide_catalog)
+        errors = member_errors(self.members, self.request_file_paths, self.request_catalog)
         return request_verdicts(
             self.requests,
             errors,
             self.set_summary,
             self.sheets_missing,
-            self.bad_lanes,
+            non_digit_lanes(self.r1_headers),
             self.unresolved,
             self.destinations,
-            self.dir_paths,
+            self.destination_dirs,
         )
 
     @cached_property

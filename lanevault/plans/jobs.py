@@ -129,7 +129,7 @@ def expand_read_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_companions(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return readsets.missing_companions(e.members, e.file_paths)
+    return readsets.missing_companions(e.members, e.request_file_paths)
 
 
 def mixed_run_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +154,7 @@ def archive_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 def destination_conflicts(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return destinations.destination_conflicts(e.destinations, e.dir_paths)
+    return destinations.destination_conflicts(e.destinations, e.destination_dirs)
 
 
 def plan_archive_files(spark: SparkSession, root: str) -> DataFrame:
