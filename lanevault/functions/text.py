@@ -54,3 +54,16 @@ def pad_lane(c) -> Column:
     """Left-pad with '0' to three characters; a longer value is kept whole."""
     v = col_of(c)
     return F.lpad(v, F.greatest(F.lit(3), F.length(v)), "0")
+
+
+def with_fields_once(df, fields: dict):
+    """Add ``fields`` (name -> Column) computed once per row.
+
+    The fields are built as one struct and expanded with ``inline``. Filters
+    on the new columns then stay above the generator instead of being pushed
+    below it with every derived expression substituted in, which would repeat
+    costly parses (regular expressions, splits) once per reference.
+    """
+    parsed = F.struct(*[c.alias(n) for n, c in fields.items()])
+    keep = [c for c in df.columns if c not in fields]
+    return df.select(*keep, F.inline(F.array(parsed)))

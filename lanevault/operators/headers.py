@@ -28,34 +28,31 @@ def with_header_fields(df: DataFrame) -> DataFrame:
     ``incomplete_header`` when a field is missing. Fields found before a
     missing one are kept.
     """
-    line = strip_ascii_space(F.col("header_line"))
-    is_fastq = F.col("read_error").isNull() & line.startswith("@")
-    body = line.substr(F.lit(2), F.length(line))
+    out = df.withColumn("__line", strip_ascii_space(F.col("header_line")))
+    line = F.col("__line")
+    out = out.withColumn("__fastq", F.col("read_error").isNull() & line.startswith("@")).withColumn(
+        "__body", F.when(F.col("__fastq"), line.substr(F.lit(2), F.length(line)))
+    )
+    body = F.col("__body")
     cut = F.instr(body, " ")
-    word1 = F.when(cut > 0, body.substr(F.lit(1), cut - 1)).otherwise(body)
-    word2 = F.when(cut > 0, body.substr(cut + 1, F.length(body))).otherwise(F.lit(""))
-    out = df.withColumn("__w1", F.split(word1, ":")).withColumn("__w2", F.split(word2, ":"))
-    for i, name in enumerate(WORD1_FIELDS):
-        out = out.withColumn(name, F.when(is_fastq, F.get(F.col("__w1"), i)))
-    for i, name in enumerate(WORD2_FIELDS):
-        out = out.withColumn(name, F.when(is_fastq, F.get(F.col("__w2"), i)))
+    out = out.withColumn("__w1", F.split(F.when(cut > 0, body.substr(F.lit(1), cut - 1)).otherwise(body), ":")).withColumn(
+        "__w2", F.split(F.when(cut > 0, body.substr(cut + 1, F.length(body))).otherwise(F.lit("")), ":")
+    )
+    fields = [F.get(F.col("__w1"), i).alias(n) for i, n in enumerate(WORD1_FIELDS)] + [
+        F.when(F.col("__fastq"), F.get(F.col("__w2"), i)).alias(n) for i, n in enumerate(WORD2_FIELDS)
+    ]
+    out = out.select(*[c for c in df.columns if c not in HEADER_FIELDS], "__line", *fields)
     any_missing = F.greatest(*[F.col(c).isNull() for c in HEADER_FIELDS])
     error = (
         F.when(F.col("read_error").isNotNull(), F.col("read_error"))
-        .when(~line.startswith("@"), F.lit("not_fastq_header"))
+        .when(~F.col("__line").startswith("@"), F.lit("not_fastq_header"))
         .when(any_missing, F.lit("incomplete_header"))
     )
-    return (
-        out.withColumn(
-            "fastq_id",
-            F.concat(
-                F.col("instrument"), F.lit("_"), F.col("run_number"), F.lit("_"),
-                F.col("flowcell_id"), F.lit("_"), F.col("lane"),
-            ),
-        )
-        .withColumn("header_error", error)
-        .drop("__w1", "__w2")
+    fastq_id = F.concat(
+        F.col("instrument"), F.lit("_"), F.col("run_number"), F.lit("_"),
+        F.col("flowcell_id"), F.lit("_"), F.col("lane"),
     )
+    return out.withColumn("fastq_id", fastq_id).withColumn("header_error", error).drop("__line")
 
 
 def decoded_latest_heads(fastq_heads: DataFrame) -> DataFrame:

@@ -72,6 +72,28 @@ def expand_read_sets(requests: DataFrame, headers: DataFrame) -> DataFrame:
 MEMBER_COLUMNS = ["request_id", "ordinal", "role", "path", "expand_error"]
 
 
+def candidate_member_paths(requests: DataFrame) -> DataFrame:
+    """Every path any member of a request can have, known before R1's header is read.
+
+    A laned companion either rewrites the ``R1`` of the name's fixed ending,
+    whatever the lane, or collapses onto R1 itself; a laneless companion
+    replaces every ``R1``. So R1 plus these rewrites covers all members, and
+    the heads of a request's files can be decoded in one pass.
+    """
+    name = base_name("r1_path")
+    folder = parent_path("r1_path")
+    roles = F.array(*[F.lit(r) for r in ("R2", "I1", "I2")])
+    rewritten = F.transform(
+        roles,
+        lambda role: F.when(
+            name.contains("_L"),
+            F.concat(folder, F.lit("/"), F.regexp_replace(name, "(?s)_R1(_001.fastq.gz)\\z", F.concat(F.lit("_"), role, F.lit("$1")))),
+        ).otherwise(F.concat(folder, F.lit("/"), F.replace(name, F.lit("R1"), role))),
+    )
+    paths = requests.select(F.array_union(F.array(F.col("r1_path")), rewritten).alias("__c"))
+    return paths.select(F.explode("__c").alias("path")).where(F.col("path").isNotNull()).distinct()
+
+
 def expanded_members(members: DataFrame) -> DataFrame:
     """Members of requests that expanded without error."""
     return members.where(F.col("expand_error").isNull())

@@ -10,11 +10,14 @@ inside the scan's stage with no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.config import FLOWCELL_PREFIX_CODES
 from lanevault.functions.text import (
+    with_fields_once,
     all_ascii_digits,
     base_name,
     drop_ascii_digits,
@@ -37,33 +40,43 @@ def _candidate_code(component: Column) -> Column:
     return drop_ascii_digits(F.get(_segments(component), 1))
 
 
+def code_segment_pattern(code: str) -> str | None:
+    """Regex for a name segment whose digit-free form is ``code``.
+
+    ``LH`` gives ``[0-9]*L[0-9]*H[0-9]*``. Codes that no segment can reduce to
+    (empty, or holding digits, '_' or '/') give None.
+    """
+    if not code or any(ch.isascii() and ch.isdigit() for ch in code) or "_" in code or "/" in code:
+        return None
+    return "[0-9]*" + "".join(re.escape(ch) + "[0-9]*" for ch in code)
+
+
+def run_component_pattern(codes: list[str]) -> str | None:
+    """Regex for one path component that looks like a run folder of a known code."""
+    alts = sorted({p for p in (code_segment_pattern(c) for c in codes) if p})
+    if not alts:
+        return None
+    return "[0-9]+_(?:" + "|".join(alts) + ")_[0-9]+_[^/]*"
+
+
 def locate_runs(paths: DataFrame, machine_types: MachineTypes, path_col: str = "path") -> DataFrame:
     """Add ``run_name`` and ``run_folder`` to every row of ``paths``.
 
     ``run_name`` is the first path component that looks like a run folder;
     ``run_folder`` is the path up to and including it. Both are null when no
-    component qualifies.
+    component qualifies. With an inlined instrument table this is a single
+    regular expression over the path (a lazy prefix of whole components, then
+    the run component), evaluated in generated code with no join.
     """
-    parts = F.split(F.col(path_col), "/")
     if machine_types.inline:
-        codes = machine_types.codes_literal()
-        indexed = F.transform(parts, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-        first = F.get(
-            F.filter(indexed, lambda s: _looks_like_run(s["x"]) & F.array_contains(codes, _candidate_code(s["x"]))),
-            0,
-        )
-        return (
-            paths.withColumn("__run", first)
-            .withColumn("run_name", F.col("__run.x"))
-            .withColumn(
-                "run_folder",
-                F.when(
-                    F.col("__run").isNotNull(),
-                    F.array_join(F.slice(parts, F.lit(1), F.col("__run.i") + 1), "/"),
-                ),
+        component = run_component_pattern(list(machine_types.mapping))
+        if component is None:
+            return paths.withColumn("run_folder", F.lit(None).cast("string")).withColumn(
+                "run_name", F.lit(None).cast("string")
             )
-            .drop("__run")
-        )
+        pattern = f"(?s)^((?:[^/]*/)*?{component})(?=/|\\z)"
+        found = F.nullif(F.regexp_extract(F.col(path_col), pattern, 1), F.lit(""))
+        return with_fields_once(paths, {"run_folder": found, "run_name": base_name(found)})
     return _locate_runs_by_join(paths, machine_types, path_col)
 
 
@@ -93,18 +106,21 @@ def with_run_fields(df: DataFrame, name_col: str, machine_types: MachineTypes) -
     date), ``instrument``, ``instrument_code``, ``machine_type``,
     ``run_number`` (leading zeros dropped), ``flowcell_id`` and
     ``parse_error``. Checks run in order and the first failure wins; with an
-    error every parsed column is null.
+    error every parsed column is null. Intermediate values are columns of
+    their own, so each is computed once and the stage compiles to one
+    generated function.
     """
-    s = _segments(F.col(name_col))
+    s = F.col("__s")
     s0, s1, s2, s3 = (F.get(s, i) for i in range(4))
-    date = (
+    out = df.withColumn("__s", _segments(F.col(name_col)))
+    out = out.withColumn(
+        "__date",
         F.when(F.length(s0) == 8, F.concat(s0.substr(1, 4), F.lit("-"), s0.substr(5, 2), F.lit("-"), s0.substr(7, 2)))
-        .when(F.length(s0) == 6, F.concat(F.lit("20"), s0.substr(1, 2), F.lit("-"), s0.substr(3, 2), F.lit("-"), s0.substr(5, 2)))
-    )
-    out = df.withColumn("__code", drop_ascii_digits(s1))
+        .when(F.length(s0) == 6, F.concat(F.lit("20"), s0.substr(1, 2), F.lit("-"), s0.substr(3, 2), F.lit("-"), s0.substr(5, 2))),
+    ).withColumn("__code", drop_ascii_digits(s1))
     out = machine_types.attach(out, "__code", "__model")
     error = (
-        F.when(date.isNull(), F.lit("bad_date"))
+        F.when(F.col("__date").isNull(), F.lit("bad_date"))
         .when(s1.isNull(), F.lit("too_few_parts"))
         .when(F.col("__model").isNull(), F.lit("unknown_instrument"))
         .when(s2.isNull(), F.lit("too_few_parts"))
@@ -112,19 +128,21 @@ def with_run_fields(df: DataFrame, name_col: str, machine_types: MachineTypes) -
         .when(s3.isNull(), F.lit("too_few_parts"))
         .when(F.size(s) > 4, F.lit("extra_parts"))
     )
-    ok = error.isNull()
+    out = out.withColumn("parse_error", error)
+    ok = F.col("parse_error").isNull()
     flowcell = F.when(F.col("__code").isin(FLOWCELL_PREFIX_CODES), s3.substr(F.lit(2), F.length(s3))).otherwise(s3)
-    return (
-        out.withColumn("parse_error", error)
-        .withColumn("run_date", F.when(ok, date))
-        .withColumn("run_day", F.when(ok, F.try_to_date(date, "yyyy-MM-dd")))
-        .withColumn("instrument", F.when(ok, s1))
-        .withColumn("instrument_code", F.when(ok, F.col("__code")))
-        .withColumn("machine_type", F.when(ok, F.col("__model")))
-        .withColumn("run_number", F.when(ok, strip_leading_zeros(s2)))
-        .withColumn("flowcell_id", F.when(ok, flowcell))
-        .drop("__code", "__model")
-    )
+    fields = {
+        "run_date": F.when(ok, F.col("__date")),
+        "run_day": F.when(ok, F.try_to_date(F.col("__date"), "yyyy-MM-dd")),
+        "instrument": F.when(ok, s1),
+        "instrument_code": F.when(ok, F.col("__code")),
+        "machine_type": F.when(ok, F.col("__model")),
+        "run_number": F.when(ok, strip_leading_zeros(s2)),
+        "flowcell_id": F.when(ok, flowcell),
+        "parse_error": F.col("parse_error"),
+    }
+    out = with_fields_once(out, fields)
+    return out.select(*[c for c in df.columns if c not in RUN_FIELDS], *RUN_FIELDS)
 
 
 RUN_FIELDS = [

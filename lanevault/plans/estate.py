@@ -31,6 +31,7 @@ from lanevault.operators.headers import (
 )
 from lanevault.operators.names import classify_fastq_names
 from lanevault.operators.readsets import (
+    candidate_member_paths,
     expand_read_sets,
     member_facts,
     missing_sample_sheets,
@@ -145,10 +146,16 @@ class Estate:
 
     # -- request-scoped frames ------------------------------------------------
 
+    @cached_property
+    def request_headers(self) -> DataFrame:
+        """Headers of every file a request can name, decoded in one pass."""
+        return self.headers_for(candidate_member_paths(self.requests))
+
     @cached_property
     def r1_headers(self) -> DataFrame:
         """Headers of the requested R1 files: their lane names the companions."""
-        return self.headers_for(self.requests.select(F.col("r1_path").alias("path")))
+        r1 = self.requests.select(F.col("r1_path").alias("path"))
+        return self.request_headers.join(r1, "path", "left_semi")
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint a request-scoped frame (a few rows per request) to cut its lineage."""
@@ -173,14 +180,6 @@ class Estate:
         """Listing rows of requested paths only."""
         return self._materialize(self.fs.join(self.request_paths, "path", "left_semi"))
 
-    @cached_property
-    def request_headers(self) -> DataFrame:
-        """Headers of all members: R1 headers plus the companions' (each decoded once)."""
-        companions = self.members.where(F.col("ordinal") > 0).select("path").join(
-            self.r1_headers.select("path"), "path", "left_anti"
-        )
-        return self.r1_headers.unionByName(self.headers_for(companions))
-
     @cached_property
     def request_file_paths(self) -> DataFrame:
         return listed_file_paths(self.request_fs)

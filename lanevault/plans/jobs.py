@@ -92,7 +92,7 @@ def catalog_fastq_files(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
     target = job_dir(spark, "catalog", fresh=True)
     cat = e.wide_catalog.select(*CATALOG_COLUMNS)
-    cat.repartitionByRange("path").sortWithinPartitions("path").write.parquet(target)
+    cat.repartition("path").sortWithinPartitions("path").write.parquet(target)
     return spark.read.parquet(target)
 
 
