@@ -18,15 +18,21 @@ from lanevault.sources.machine_types import MachineTypes
 
 
 def archive_destinations(
-    requests: DataFrame, listed_paths: DataFrame, headers: DataFrame, machine_types: MachineTypes
+    requests: DataFrame, listed_paths: DataFrame | None, headers: DataFrame, machine_types: MachineTypes
 ) -> DataFrame:
     """``request_id, folder_name, archive_path, manifest_name`` (plus ``r1_path``, ``lane3``).
 
-    The run folder is located only for an ``r1_path`` that the listing knows.
+    The run folder is located only for an ``r1_path`` that the listing knows
+    (``listed_paths``); with ``listed_paths`` None every R1 counts as listed,
+    which gives the folders a request could claim before the listing is read.
     """
-    listed = listed_paths.select(F.col("path").alias("r1_path"), F.lit(True).alias("__listed"))
     lanes = headers.select(F.col("path").alias("r1_path"), F.col("lane").alias("__lane"))
-    req = requests.select("request_id", "r1_path", "dest_dir").join(listed, "r1_path", "left").join(lanes, "r1_path", "left")
+    req = requests.select("request_id", "r1_path", "dest_dir").join(lanes, "r1_path", "left")
+    if listed_paths is None:
+        req = req.withColumn("__listed", F.lit(True))
+    else:
+        listed = listed_paths.select(F.col("path").alias("r1_path")).distinct().withColumn("__listed", F.lit(True))
+        req = req.join(listed, "r1_path", "left")
     req = locate_runs(req, machine_types, path_col="r1_path")
     lane3 = pad_lane(F.col("__lane"))
     folder = F.when(F.col("__listed"), F.concat(F.col("run_name"), F.lit("_L"), lane3))

@@ -166,18 +166,26 @@ class Estate:
     def members(self) -> DataFrame:
         return self._materialize(expand_read_sets(self.requests, self.r1_headers))
 
+    @cached_property
+    def claimable_destinations(self) -> DataFrame:
+        """Archive folders requests could write to, known before the listing is read."""
+        return archive_destinations(self.requests, None, self.r1_headers, self.machine_types)
+
     @cached_property
     def request_paths(self) -> DataFrame:
-        """Every path a request names: members (R1 included) and sample sheets."""
+        """Every path a request names: members (R1 included), sheets and archive folders."""
         return (
             self.members.select("path")
             .unionByName(self.requests.select(F.col("sample_sheet_path").alias("path")))
+            .unionByName(
+                self.claimable_destinations.select(F.col("archive_path").alias("path")).where(F.col("path").isNotNull())
+            )
             .distinct()
         )
 
     @cached_property
     def request_fs(self) -> DataFrame:
-        """Listing rows of requested paths only."""
+        """Listing rows of requested paths only: the one scan of the listing request jobs need."""
         return self._materialize(self.fs.join(self.request_paths, "path", "left_semi"))
 
     @cached_property
@@ -219,16 +227,14 @@ class Estate:
 
     @cached_property
     def destinations(self) -> DataFrame:
-        r1_listed = self.fs.select("path").join(
-            self.requests.select(F.col("r1_path").alias("path")), "path", "left_semi"
-        ).distinct()
-        return self._materialize(archive_destinations(self.requests, r1_listed, self.r1_headers, self.machine_types))
+        listed = self.request_fs.select("path")
+        return self._materialize(archive_destinations(self.requests, listed, self.r1_headers, self.machine_types))
 
     @cached_property
     def destination_dirs(self) -> DataFrame:
         """Listed directories that some request would write to."""
         wanted = self.destinations.select(F.col("archive_path").alias("path")).where(F.col("path").isNotNull())
-        return listed_dir_paths(self.fs.join(wanted, "path", "left_semi"))
+        return listed_dir_paths(self.request_fs.join(wanted, "path", "left_semi"))
 
     @cached_property
     def unresolved(self) -> DataFrame:
