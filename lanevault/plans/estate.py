@@ -42,10 +42,43 @@ from lanevault.operators.readsets import (
 from lanevault.operators.verdicts import member_errors, request_verdicts
 from lanevault.sources.listing import current_listing, listed_dir_paths, listed_file_paths
 from lanevault.sources.machine_types import MachineTypes, load_machine_types
-from lanevault.sources.tables import read_table
+from lanevault.sources.tables import ESTATE_TABLES, read_table, table_path
+
+
+def table_stamps(spark: SparkSession, root: str) -> tuple:
+    """Modification time and length of every estate table (changes when data is replaced)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for name in ESTATE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            stamps.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(stamps)
 
 
 class Estate:
+    """Tables of one estate snapshot and the frames derived from them."""
+
+    _open: dict = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Estate":
+        """The shared instance for this session and snapshot of ``root``.
+
+        Reports run against one snapshot reuse its materialized frames (decoded
+        headers, request members, scoped listing); replacing or adding table
+        files changes the stamps and gives a fresh instance.
+        """
+        key = (id(spark), root, table_stamps(spark, root))
+        estate = cls._open.get(key)
+        if estate is None:
+            cls._open = {k: v for k, v in cls._open.items() if k[:2] != key[:2]}
+            estate = cls._open[key] = cls(spark, root)
+        return estate
+
     def __init__(
         self,
         spark: SparkSession,

@@ -38,7 +38,7 @@ from lanevault.sources.machine_types import load_machine_types as _load_machine_
 
 
 def _estate(spark: SparkSession, root: str) -> Estate:
-    return Estate(spark, root)
+    return Estate.open(spark, root)
 
 
 # ----------------------------------------------------------------- sources
