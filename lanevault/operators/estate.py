@@ -19,15 +19,29 @@ from lanevault.sources.machine_types import MachineTypes
 ARCHIVE_DIR_PATTERN = "^/archive/[^/]+\\z"
 
 
+def located(df: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """``df`` with run folder and file-name columns, reusing them when already present."""
+    if "run_folder" not in df.columns:
+        df = locate_runs(df, machine_types)
+    if "name_error" not in df.columns:
+        df = with_name_fields(df)
+    return df
+
+
+def located_listing(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """The current listing with run folder, run name and file-name columns."""
+    return located(listing, machine_types)
+
+
 def seq_files(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Current files under ``/seq/`` with their run folder (rows without one dropped)."""
     files = listing.where(~F.col("is_dir") & F.col("path").startswith("/seq/"))
-    return locate_runs(files, machine_types).where(F.col("run_folder").isNotNull())
+    return located(files, machine_types).where(F.col("run_folder").isNotNull())
 
 
 def run_inventory_full(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Run inventory with the parsed run columns kept (``instrument`` etc.)."""
-    files = with_name_fields(seq_files(listing, machine_types))
+    files = seq_files(listing, machine_types)
     per = files.groupBy("run_folder").agg(
         F.count("*").alias("files"),
         F.sum(F.coalesce("size_bytes", F.lit(0))).cast("bigint").alias("total_bytes"),
@@ -113,7 +127,7 @@ def run_number_gaps(run_names: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
 
 def lane_size_balance(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Each lane's R1 size against the median R1 size of its run."""
-    files = with_name_fields(seq_files(listing, machine_types))
+    files = seq_files(listing, machine_types)
     r1 = files.where(
         (F.col("read_or_index") == "R") & (F.col("read") == "1") & F.col("name_lane").isNotNull() & F.col("size_bytes").isNotNull()
     ).select("run_name", F.col("name_lane").alias("lane"), "path", F.col("size_bytes").alias("r1_bytes"))
@@ -257,7 +271,7 @@ def archive_copy_mismatches(listing: DataFrame, machine_types: MachineTypes) ->
 def sample_sheet_presence(listing: DataFrame, small_files: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Which sample sheet each run folder under ``/seq/`` holds, its size and whether its body was captured."""
     seq = listing.where(F.col("path").startswith("/seq/"))
-    folders = locate_runs(seq, machine_types).where(F.col("run_folder").isNotNull()).select("run_folder").distinct()
+    folders = located(seq, machine_types).where(F.col("run_folder").isNotNull()).select("run_folder").distinct()
     files = listing.where(~F.col("is_dir")).select("path", "size_bytes")
     lower = files.select(F.col("path").alias("__p1"), F.col("size_bytes").alias("__s1"))
     upper = files.select(F.col("path").alias("__p2"), F.col("size_bytes").alias("__s2"))
@@ -316,10 +330,8 @@ def size_quantiles(listing: DataFrame, machine_types: MachineTypes) -> DataFrame
     1/``QUANTILE_ACCURACY`` of the group size) and merges partial sketches.
     """
     files = listing.where(~F.col("is_dir") & F.col("size_bytes").isNotNull())
-    located = with_name_fields(locate_runs(files, machine_types)).where(
-        F.col("run_name").isNotNull() & F.col("name_error").isNull()
-    )
-    parsed = with_run_fields(located.select("run_name", "read_or_index", "size_bytes"), "run_name", machine_types)
+    named = located(files, machine_types).where(F.col("run_name").isNotNull() & F.col("name_error").isNull())
+    parsed = with_run_fields(named.select("run_name", "read_or_index", "size_bytes"), "run_name", machine_types)
     parsed = parsed.where(F.col("parse_error").isNull())
     q = F.percentile_approx("size_bytes", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     per = parsed.groupBy("machine_type", "read_or_index").agg(F.count("*").alias("files"), q.alias("__q"))

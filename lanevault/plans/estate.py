@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lanevault.config import shared_dir
 from lanevault.operators.catalog import build_wide_catalog, fastq_paths
 from lanevault.operators.checks import check_path_vs_header
+from lanevault.operators.estate import located_listing
 from lanevault.operators.destinations import archive_destinations, plan_archive_files
 from lanevault.operators.headers import (
     decoded_latest_heads,
@@ -132,6 +133,11 @@ class Estate:
         """Current state per path (latest listing row)."""
         return current_listing(self.fs)
 
+    @cached_property
+    def located_listing(self) -> DataFrame:
+        """The current listing with run folders and file-name fields, materialized once per snapshot."""
+        return self._materialize(located_listing(self.listing, self.machine_types))
+
     @cached_property
     def file_paths(self) -> DataFrame:
         return listed_file_paths(self.fs)
@@ -159,7 +165,8 @@ class Estate:
 
     @cached_property
     def wide_catalog(self) -> DataFrame:
-        return build_wide_catalog(fastq_paths(self.fs), self.headers, self.machine_types)
+        """Every listed FASTQ file with all parsed columns, materialized once per snapshot."""
+        return self._materialize(build_wide_catalog(fastq_paths(self.fs), self.headers, self.machine_types))
 
     @cached_property
     def name_fields(self) -> DataFrame:
@@ -191,7 +198,7 @@ class Estate:
         return self.request_headers.join(r1, "path", "left_semi")
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a request-scoped frame (a few rows per request) to cut its lineage."""
+        """Checkpoint a frame that several jobs read, cutting its lineage."""
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 

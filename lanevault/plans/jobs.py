@@ -230,17 +230,17 @@ def copy_size_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def run_inventory(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.run_inventory(e.listing, e.machine_types)
+    return estate_ops.run_inventory(e.located_listing, e.machine_types)
 
 
 def storage_by_machine_month(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.storage_by_machine_month(estate_ops.run_inventory_full(e.listing, e.machine_types))
+    return estate_ops.storage_by_machine_month(estate_ops.run_inventory_full(e.located_listing, e.machine_types))
 
 
 def instrument_activity(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.instrument_activity(estate_ops.run_inventory_full(e.listing, e.machine_types))
+    return estate_ops.instrument_activity(estate_ops.run_inventory_full(e.located_listing, e.machine_types))
 
 
 def unknown_instruments(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +260,7 @@ def run_number_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def lane_size_balance(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.lane_size_balance(e.listing, e.machine_types)
+    return estate_ops.lane_size_balance(e.located_listing, e.machine_types)
 
 
 def growing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -293,12 +293,12 @@ def unarchived_lanes(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_copy_mismatches(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.archive_copy_mismatches(e.listing, e.machine_types)
+    return estate_ops.archive_copy_mismatches(e.located_listing, e.machine_types)
 
 
 def sample_sheet_presence(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.sample_sheet_presence(e.listing, e.small_files.select("path"), e.machine_types)
+    return estate_ops.sample_sheet_presence(e.located_listing, e.small_files.select("path"), e.machine_types)
 
 
 def approx_top_run_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +313,7 @@ def approx_distinct_flowcells(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
-    return estate_ops.size_quantiles(e.listing, e.machine_types)
+    return estate_ops.size_quantiles(e.located_listing, e.machine_types)
 
 
 def flowcell_run_components(spark: SparkSession, root: str) -> DataFrame:
