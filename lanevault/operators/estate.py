@@ -46,7 +46,8 @@ def run_inventory_full(listing: DataFrame, machine_types: MachineTypes) -> DataF
         F.count("*").alias("files"),
         F.sum(F.coalesce("size_bytes", F.lit(0))).cast("bigint").alias("total_bytes"),
         F.count(F.when(F.col("name_error").isNull(), 1)).alias("undetermined_files"),
-        F.count_distinct("name_lane").alias("lanes"),
+        # At most eight lane values per folder: counted from a set in the same aggregation.
+        F.size(F.collect_set("name_lane")).cast("bigint").alias("lanes"),
     )
     per = per.withColumn("run_name", base_name("run_folder"))
     return with_run_fields(per, "run_name", machine_types)
@@ -144,8 +145,10 @@ def growing_files(fs_entries: DataFrame) -> DataFrame:
     size_desc = F.struct(
         F.col("listed_at"), F.col("size_bytes").isNull().alias("n"), (-F.col("size_bytes")).alias("s"), F.col("size_bytes").alias("v")
     )
+    # A path has only a handful of distinct sizes, so a set counts them in the
+    # same aggregation instead of a second shuffle of the listing.
     per = files.groupBy("path").agg(
-        F.count_distinct("size_bytes").alias("sizes"),
+        F.size(F.collect_set("size_bytes")).cast("bigint").alias("sizes"),
         F.min(size_desc).alias("__first"),
         F.max(F.struct("listed_at", "size_bytes")).alias("__last"),
         F.min("listed_at").alias("first_listed_at"),
