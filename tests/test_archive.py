@@ -126,3 +126,24 @@ def test_streamed_checksums_match(setup, spark):
     by = {r.path: r for r in got}
     assert by[path].md5 == md5(path) and by[path].size_bytes == os.path.getsize(path)
     assert by[f"{storage}/nope"].checksum_error == "FileNotFoundError"
+
+
+def test_crawl_sees_every_entry(setup, spark):
+    from lanevault.plans.crawl import crawl_estate
+
+    storage, _, _ = setup
+    out = tempfile.mkdtemp(prefix="lanevault-crawl-")
+    listing, heads = crawl_estate(spark, ["/seq", "/archive"], f"{out}/tables", storage_root=storage)
+    want = set()
+    for base in ("seq", "archive"):
+        for folder, subdirs, names in os.walk(f"{storage}/{base}"):
+            want.add((folder[len(storage):], True))
+            want.update((f"{folder[len(storage):]}/{n}", False) for n in names)
+    got = {(r.path, r.is_dir) for r in listing.collect()}
+    assert got == want
+    sheet = f"/seq/{RUN}/sample_sheet.csv"
+    assert (sheet, False) in got  # empty files are listed too
+    captured = {r.path: r.head_gz for r in heads.collect()}
+    r1 = f"/seq/{RUN}/Undetermined_S0_L001_R1_001.fastq.gz"
+    assert captured[r1] == open(f"{storage}{r1}", "rb").read()[: len(captured[r1])]
+    assert sheet not in captured
