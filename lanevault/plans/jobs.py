@@ -18,6 +18,7 @@ from lanevault.operators import (
     destinations,
     estate as estate_ops,
     headers,
+    lanes,
     names,
     readsets,
     requests as request_ops,
@@ -374,3 +375,18 @@ def stream_request_verdicts(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_request_verdicts", fresh=True)
     stream = read_table_stream(spark, root, "archive_requests")
     return stream_verdicts.stream_request_verdicts(stream, root, f"{base}/out", f"{base}/checkpoint")
+
+
+def lane_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per sequenced lane: files on disk, effective request and verdict, archive and copy state."""
+    e = _estate(spark, root)
+    return lanes.lane_status(
+        e.located_listing,
+        e.file_paths,
+        e.dir_paths,
+        e.headers,
+        request_ops.effective_requests(e.requests),
+        e.verdicts,
+        e.copy_events,
+        e.machine_types,
+    )
