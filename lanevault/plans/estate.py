@@ -73,7 +73,7 @@ class Estate:
         headers, request members, scoped listing); replacing or adding table
         files changes the stamps and gives a fresh instance.
         """
-        key = (id(spark), root, table_stamps(spark, root))
+        key = (spark.sparkContext.applicationId, root, table_stamps(spark, root))
         estate = cls._open.get(key)
         if estate is None:
             cls._open = {k: v for k, v in cls._open.items() if k[:2] != key[:2]}
