@@ -136,7 +136,3 @@ def header_table_upsert(batch: DataFrame, machine_types: MachineTypes, state_roo
     out = versioned.commit(table, state_root)
     return out.select(*HEADER_TABLE_COLUMNS)
 
-
-def header_table_columns(table: DataFrame) -> DataFrame:
-    return table.select(*HEADER_TABLE_COLUMNS)
-
