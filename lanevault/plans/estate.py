@@ -42,7 +42,7 @@ from lanevault.operators.readsets import (
 )
 from lanevault.operators.verdicts import member_errors, request_verdicts
 from lanevault.sources.listing import current_listing, listed_dir_paths, listed_file_paths
-from lanevault.sources.machine_types import MachineTypes, load_machine_types
+from lanevault.sources.machine_types import MachineTypes
 from lanevault.sources.tables import ESTATE_TABLES, read_table, table_path
 
 
@@ -121,10 +121,9 @@ class Estate:
 
     @cached_property
     def machine_types(self) -> MachineTypes:
-        df = self._machine_types_df
-        if df is None:
-            df = load_machine_types(self.table("machine_type_lines"))
-        return MachineTypes.of(df)
+        if self._machine_types_df is None:
+            return MachineTypes.load(self.table("machine_type_lines"))
+        return MachineTypes.of(self._machine_types_df)
 
     # -- estate-wide frames ---------------------------------------------------
 

@@ -63,23 +63,31 @@ def load_machine_types(lines: DataFrame | None, spark: SparkSession | None = Non
     loaded = None
     if lines is not None:
         spark = lines.sparkSession
-        usable = parse_machine_type_lines(lines)
-        loaded = usable.groupBy("instrument_code").agg(
-            F.max_by("machine_type", "line_no").alias("machine_type")
-        ).select("instrument_code", "machine_type", F.lit("loaded").alias("source"))
+        loaded = _loaded_types(lines)
         if loaded.limit(1).count() == 0:
             loaded = None
     if loaded is None:
-        warnings.warn(
-            "no usable instrument-code line; falling back to the bundled machine types",
-            RuntimeWarning,
-            stacklevel=2,
-        )
+        _warn_fallback()
         rows = [(code, model, "bundled") for code, model in BUNDLED_MACHINE_TYPES]
         return spark.createDataFrame(rows, MACHINE_TYPES_SCHEMA)
     return loaded
 
 
+def _loaded_types(lines: DataFrame) -> DataFrame:
+    usable = parse_machine_type_lines(lines)
+    return usable.groupBy("instrument_code").agg(
+        F.max_by("machine_type", "line_no").alias("machine_type")
+    ).select("instrument_code", "machine_type", F.lit("loaded").alias("source"))
+
+
+def _warn_fallback() -> None:
+    warnings.warn(
+        "no usable instrument-code line; falling back to the bundled machine types",
+        RuntimeWarning,
+        stacklevel=3,
+    )
+
+
 @dataclass
 class MachineTypes:
     """The dimension plus, when it is small, an inline copy for projections.
@@ -100,6 +108,26 @@ class MachineTypes:
             return cls(df, {r["instrument_code"]: r["machine_type"] for r in head})
         return cls(df, None)
 
+    @classmethod
+    def load(cls, lines: DataFrame) -> "MachineTypes":
+        """Load from raw lines with one bounded collect when the table is small.
+
+        Same rows as ``load_machine_types``, including the bundled fallback and
+        its warning; a small table is kept as driver-side rows, so later
+        lookups start no Spark job.
+        """
+        spark = lines.sparkSession
+        loaded = _loaded_types(lines)
+        head = loaded.limit(MAX_INLINE_CODES + 1).collect()
+        if len(head) > MAX_INLINE_CODES:
+            return cls(loaded, None)
+        if not head:
+            _warn_fallback()
+            rows = [(code, model, "bundled") for code, model in BUNDLED_MACHINE_TYPES]
+        else:
+            rows = [(r["instrument_code"], r["machine_type"], r["source"]) for r in head]
+        return cls(spark.createDataFrame(rows, MACHINE_TYPES_SCHEMA), {code: model for code, model, _ in rows})
+
     @property
     def inline(self) -> bool:
         return self.mapping is not None

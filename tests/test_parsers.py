@@ -192,3 +192,15 @@ def test_any_string_gets_a_result_never_a_failure(spark, bundled, names):
     assert all((r.parse_error is None) == (r.run_date is not None) for r in parsed)
     heads = spark.createDataFrame([(n, None) for n in names], "header_line string, read_error string")
     assert all(r.header_error is not None or r.fastq_id is not None for r in with_header_fields(heads).collect())
+
+
+def test_loading_into_lookups_matches_the_table(spark):
+    lines = spark.createDataFrame([(1, "code\ttype"), (2, "M\tMiSeq"), (3, "M\tMiSeq v2"), (4, "QZ\tProto")], "line_no int, line string")
+    mt = MachineTypes.load(lines)
+    assert mt.mapping == {"M": "MiSeq v2", "QZ": "Proto"}
+    assert {(r.instrument_code, r.machine_type, r.source) for r in mt.df.collect()} == {
+        (r.instrument_code, r.machine_type, r.source) for r in load_machine_types(lines).collect()
+    }
+    empty = spark.createDataFrame([(1, "")], "line_no int, line string")
+    with pytest.warns(RuntimeWarning):
+        assert MachineTypes.load(empty).mapping["SH"] == "Illumina-MiSeq"
