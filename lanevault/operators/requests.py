@@ -91,6 +91,17 @@ def derive_requests_from_listing(
     )
 
 
+def append_to_queue(new: DataFrame, queue: DataFrame | None) -> DataFrame:
+    """The rows of ``new`` whose R1 file is not queued yet, ready to append.
+
+    Appending only these makes the append idempotent: running the derivation
+    again on the same listing adds nothing.
+    """
+    if queue is None:
+        return new
+    return new.join(queue.select("r1_path"), "r1_path", "left_anti")
+
+
 def premature_requests(requests: DataFrame, fs_entries: DataFrame) -> DataFrame:
     """Requests submitted before their R1 file settled at its final listed size."""
     rows = fs_entries.where(~F.col("is_dir")).select("path", "size_bytes", "listed_at")

@@ -192,7 +192,7 @@ def derive_requests_from_listing(spark: SparkSession, root: str) -> DataFrame:
     e = _estate(spark, root)
     new = request_ops.derive_requests_from_listing(e.listing, e.requests, e.machine_types)
     queue = job_dir(spark, "request_queue", fresh=True)
-    new.write.mode("append").parquet(queue)
+    request_ops.append_to_queue(new, None).write.mode("append").parquet(queue)
     return spark.read.parquet(queue)
 
 

@@ -147,3 +147,36 @@ def test_crawl_sees_every_entry(setup, spark):
     r1 = f"/seq/{RUN}/Undetermined_S0_L001_R1_001.fastq.gz"
     assert captured[r1] == open(f"{storage}{r1}", "rb").read()[: len(captured[r1])]
     assert sheet not in captured
+
+
+def test_retried_copy_removes_its_own_leftovers_only(tmp_path):
+    import pandas as pd
+
+    from lanevault.plans.archive import copy_folder
+
+    storage = str(tmp_path)
+    src = f"{storage}/seq/run/x_R1_001.fastq.gz"
+    os.makedirs(os.path.dirname(src))
+    with open(src, "wb") as fh:
+        fh.write(b"data")
+    os.makedirs(f"{storage}/archive/.run_L001.staging-r1-dead")  # left by a lost attempt of this run
+    os.makedirs(f"{storage}/archive/.run_L001.staging-other-x")  # someone else's
+    rows = pd.DataFrame(
+        [(1, "/archive/run_L001", 0, "fastq", "/seq/run/x_R1_001.fastq.gz", "x_R1_001.fastq.gz", "/archive/run_L001/x_R1_001.fastq.gz", True)],
+        columns=["request_id", "archive_path", "ordinal", "kind", "src_path", "dest_name", "dest_path", "read_only"],
+    )
+    out = copy_folder(rows, storage, "run_L001.md5", run_id="r1")
+    assert out["published"].all()
+    assert sorted(os.listdir(f"{storage}/archive")) == [".run_L001.staging-other-x", "run_L001"]
+    again = copy_folder(rows, storage, "run_L001.md5", run_id="r1")
+    assert again["published"].all()  # a retry that finds its own finished folder succeeds
+    assert open(f"{storage}/archive/run_L001/run_L001.md5").read() == "x_R1_001.fastq.gz\t8d777f385d3dfec8815d20f7496026dc\n"
+
+
+def test_queue_append_is_idempotent(spark):
+    from lanevault.operators.requests import append_to_queue
+
+    new = spark.createDataFrame([("/seq/a",), ("/seq/b",)], "r1_path string")
+    queue = spark.createDataFrame([("/seq/a",)], "r1_path string")
+    assert [r.r1_path for r in append_to_queue(new, queue).collect()] == ["/seq/b"]
+    assert append_to_queue(new, new).count() == 0
