@@ -4,11 +4,11 @@
 each distinct listing row reaches the sink once whatever its delay; the file
 sink and checkpoint make a restart resume without duplicates.
 
-``stream_new_r1_files`` announces each lane R1 file once. Each micro-batch
-writes its per-path sightings and its announcements to partitions keyed by
-the batch id, overwriting on replay, so a restarted query neither loses nor
-repeats output; a late row that is older than an earlier sighting updates the
-path's statistics but never re-announces it.
+``stream_new_r1_files`` announces each lane R1 file once, using the state
+store to remember announced paths, and keeps per-path sightings in batch-id
+partitions that are overwritten on replay, so a restarted query neither loses
+nor repeats output; a late row that is older than an earlier sighting updates
+the path's statistics but never re-announces it.
 """
 
 from __future__ import annotations
@@ -47,44 +47,44 @@ def _first_sighting():
     return F.min(F.struct("listed_at", F.col("size_bytes").isNull().alias("no_size"), "size_bytes"))
 
 
-def _partitions_before(spark, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.where(F.col("batch_id") < batch_id)
-
-
 def stream_new_r1_files(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Announce new lane R1 files; return the final per-path table.
 
-    ``out_dir/sightings`` holds per-batch sightings, ``out_dir/announcements``
-    each path once, in the batch that first saw it.
+    Two queries share the stream. Announcements drop every path already seen
+    (kept in the state store), so each path is written once to
+    ``out_dir/announcements``, in the micro-batch that first lists it.
+    Sightings are aggregated per micro-batch into ``out_dir/sightings``,
+    partitioned by batch id and overwritten on replay, and the final table
+    folds them together, so late and repeated rows update the statistics
+    without repeating an announcement.
     """
     spark = stream.sparkSession
+    use_rocksdb_state(spark)
+    r1 = _r1_rows(stream)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _r1_rows(batch).groupBy("path").agg(_first_sighting().alias("first"), F.count("*").alias("sightings"))
-        seen = seen.withColumn("batch_id", F.lit(batch_id))
-        (
-            seen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{out_dir}/sightings")
-        )
-        current = spark.read.parquet(f"{out_dir}/sightings").where(F.col("batch_id") == batch_id)
-        earlier = _partitions_before(spark, f"{out_dir}/sightings", batch_id)
-        fresh = current if earlier is None else current.join(earlier.select("path"), "path", "left_anti")
+        seen = batch.groupBy("path").agg(_first_sighting().alias("first"), F.count("*").alias("sightings"))
         (
-            fresh.select("path", F.col("first.listed_at").alias("listed_at"), F.col("first.size_bytes").alias("size_bytes"), "batch_id")
+            seen.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{out_dir}/announcements")
+            .parquet(f"{out_dir}/sightings")
         )
 
-    q = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
+    sightings = r1.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/sightings")
+    announcements = (
+        r1.dropDuplicates(["path"])
+        .select("path", "listed_at", "size_bytes")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/announcements")
+    )
+    queries = [
+        sightings.trigger(availableNow=True).start(),
+        announcements.trigger(availableNow=True).start(f"{out_dir}/announcements"),
+    ]
+    for q in queries:
+        run_available(q)
     return new_r1_files_table(spark.read.parquet(f"{out_dir}/sightings"))
 
 
