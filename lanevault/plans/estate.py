@@ -86,11 +86,13 @@ class Estate:
         root: str,
         machine_types: DataFrame | None = None,
         requests: DataFrame | None = None,
+        claimed_paths: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self._machine_types_df = machine_types
         self._requests_df = requests
+        self._claimed_paths = claimed_paths
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -273,7 +275,10 @@ class Estate:
     def destination_dirs(self) -> DataFrame:
         """Listed directories that some request would write to."""
         wanted = self.destinations.select(F.col("archive_path").alias("path")).where(F.col("path").isNotNull())
-        return listed_dir_paths(self.request_fs.join(wanted, "path", "left_semi"))
+        taken = listed_dir_paths(self.request_fs.join(wanted, "path", "left_semi"))
+        if self._claimed_paths is not None:
+            taken = taken.unionByName(self._claimed_paths.select("path")).distinct()
+        return taken
 
     @cached_property
     def unresolved(self) -> DataFrame:

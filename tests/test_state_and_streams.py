@@ -163,3 +163,20 @@ def test_manifests_match_direct_computation(spark, estate):
         want[path] = (path.rsplit("/", 1)[1] + ".md5", text, len(latest))
     got = {r.archive_path: (r.manifest_name, r.manifest_text, r.files) for r in copylog.manifests_from_events(estate.copy_events).collect()}
     assert got == want
+
+
+def test_stream_verdicts_never_accept_a_folder_twice(spark, estate):
+    from lanevault.plans import jobs
+    from lanevault.streaming.verdicts import stream_request_verdicts
+
+    stream = stream_of(spark, estate.requests, "archive_requests", 3, key="request_id")
+    out = fresh()
+    got = stream_request_verdicts(stream, estate.root, f"{out}/o", f"{out}/ck").collect()
+    assert len(got) == estate.requests.count()
+    accepted = [r.archive_path for r in got if r.accepted]
+    assert len(accepted) == len(set(accepted))
+    batch = {r.request_id: r.reason for r in jobs.request_verdicts(spark, estate.root).collect()}
+    # Outside the folder competition, arrival order does not change a verdict.
+    for r in got:
+        if r.reason != "destination_exists" and batch[r.request_id] != "destination_exists":
+            assert r.reason == batch[r.request_id]
