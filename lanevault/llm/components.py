@@ -1,0 +1,55 @@
+"""Connected components by randomised contraction.
+
+In every round each node adopts the member of its closed neighbourhood with
+the least random priority, and the edges are redrawn between the adopted
+nodes. A constant share of the nodes disappears per round whatever the shape
+of the graph, so long chains and huge stars both end after few rounds. All
+steps are joins and pre-aggregated groupings: no node's links meet in one
+task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanevault.config import shared_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)`` that has a link to another node.
+
+    ``component`` is one node of the component, the same for all its members.
+    Loops, repeated edges and edges with a null end add nothing; an empty
+    table gives an empty result.
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.select("a", "b").where("a <> b")
+    links = links.union(links.select("b", "a")).distinct().checkpoint()
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        seed = len(rounds)
+
+        def ranked(node: Column, seed: int = seed) -> Column:
+            return F.struct(F.xxhash64(F.lit(seed), node).alias("priority"), node.alias("node"))
+
+        least = links.groupBy("a").agg(F.min(ranked(F.col("b"))).alias("least"))
+        adopted = least.select(F.col("a").alias("node"), F.least("least", ranked(F.col("a")))["node"].alias("into")).checkpoint()
+        first = adopted.select(F.col("node").alias("a"), F.col("into").alias("new_a"))
+        second = adopted.select(F.col("node").alias("b"), F.col("into").alias("new_b"))
+        links = (
+            links.join(first, "a")
+            .join(second, "b")
+            .where("new_a <> new_b")
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+            .distinct()
+            .checkpoint()
+        )
+        rounds.append(adopted)
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    final = rounds.pop()
+    while rounds:
+        later = final.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        final = rounds.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    return final.select("node", F.col("into").alias("component"))
