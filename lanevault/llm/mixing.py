@@ -86,7 +86,8 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     n_words = F.size(F.filter(F.split(text, SPACES), lambda word: word != ""))
-    words = docs.select("doc_id", n_words.cast("double").alias("tokens"), F.posexplode(_distinct_words(text)).alias("n", "word"))
+    texts = docs.select("doc_id", n_words.cast("double").alias("tokens"), _distinct_words(text).alias("words"))
+    words = texts.select("doc_id", "tokens", F.posexplode("words").alias("n", "word"))
     told = words.join(F.broadcast(model.words), "word", "left")  # at most VOCABULARY words
     numbers = range(len(model.domains))
     sums = [F.sum(F.coalesce(F.col("evidence")[k], F.lit(0.0))).alias(f"e{k}") for k in numbers]
