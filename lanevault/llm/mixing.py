@@ -73,7 +73,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: Sequence[str]) -> D
     everywhere = reduce(Column.__add__, (F.col(f"n{k}") for k in range(len(domains))))
     expected = [everywhere * (n / max(total, 1.0)) for n in counts]
     surprise = reduce(Column.__add__, ((F.col(f"n{k}") - e) ** 2 / (e + 1) for k, e in enumerate(expected)))
-    evidence = F.array(*[F.log((F.col(f"n{k}") + 0.1) / (n + 0.2)) for k, n in enumerate(counts)])
+    # a domain with few documents is taken to use words like the others do
+    evidence = F.array(*[F.log((F.col(f"n{k}") + everywhere / max(total, 1.0)) / (n + 1)) for k, n in enumerate(counts)])
     telling = words.where(everywhere >= MIN_DOCUMENTS).orderBy(surprise.desc(), "word").limit(VOCABULARY)
     return DomainModel(tuple(domains), prior, telling.select("word", evidence.alias("evidence")).checkpoint())
 
