@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanevault.config import shared_dir
 from lanevault.llm.words import words_of
 
 MIN_WORDS = 20
@@ -101,8 +102,10 @@ def usual_ranges(docs: DataFrame) -> DataFrame:
     of their own. The work per row is one sketch update before the shuffle, so
     a source with most of the rows costs no task more than another.
     """
+    shared_dir(docs.sparkSession)
     ratios = docs.select("lang", "source", measured("text").alias("m")).select("lang", "source", *[_ratio(n).alias(n) for n in MEASURES])
     sketches = ratios.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in MEASURES])
+    sketches = sketches.checkpoint()  # merged in three ways below
 
     def merged(by: list[str], prefix: str) -> DataFrame:
         parts = [F.kll_merge_agg_double(n).alias(f"{prefix}_{n}") for n in MEASURES]
