@@ -14,7 +14,7 @@ anchors at the same place, so only texts around anchors that recur are compared:
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,7 +33,7 @@ LENGTH = 400
 GRAM = 100
 BEFORE = LENGTH - GRAM
 #: Different surroundings of one anchor that one task compares.
-CROWDED = 2000
+CROWDED = 20_000
 #: Bytes of a text searched for anchors at once.
 STRETCH = (1 << 20) - LENGTH
 
@@ -113,7 +113,8 @@ def shared_stretches(before: list[bytes], after: list[bytes]) -> set[tuple[int,
                 b = common_bytes(after[x], after[y])
                 if a + b >= LENGTH:
                     found |= {(x, a, b), (y, a, b)}
-        groups[large] = sorted(others + groups.pop(small))
+        for rank in groups.pop(small):
+            insort(others, rank)
         group_of[small] = large
     return found
 
@@ -174,7 +175,7 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict(found)
 
 
-def repeated_stretches(texts: DataFrame) -> DataFrame:
+def repeated_stretches(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``(doc, start, stop)``: byte ranges that together cover all repeated windows of ``texts(doc, body)``."""
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
     found = texts.mapInArrow(_find_anchors, f"{doc}, anchor long, around long, places array<int>")
@@ -196,11 +197,11 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         cut = f"{doc}, anchor long, at int, alone boolean, before binary, after binary"
         return texts.join(wanted, "doc").select("doc", "body", "wanted").mapInArrow(_cut_surroundings, cut)
 
-    few = surroundings(samples.where(F.col("kinds") <= CROWDED)).repartition("anchor").sortWithinPartitions("anchor")
+    few = surroundings(samples.where(F.col("kinds") <= crowded)).repartition("anchor").sortWithinPartitions("anchor")
     stretches = whole.union(few.mapInArrow(_compare_surroundings, f"{doc}, start long, stop long"))
-    crowded = samples.where(F.col("kinds") > CROWDED)
-    if not crowded.isEmpty():
-        windows = surroundings(crowded).mapInArrow(_hash_windows, f"{doc}, window binary, start long").checkpoint()
+    many = samples.where(F.col("kinds") > crowded)
+    if not many.isEmpty():
+        windows = surroundings(many).mapInArrow(_hash_windows, f"{doc}, window binary, start long").checkpoint()
         place = F.struct("doc", "start")
         twice = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
         repeated = windows.join(twice, "window", "left_semi")
@@ -223,7 +224,7 @@ def _remove(bodies: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFr
     return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``docs`` with the struct ``repeats``: ``kept`` (the remaining bytes), ``n_bytes``, ``n_spans``.
 
     Every byte of ``text`` that lies in a ``LENGTH``-byte string which also starts
@@ -235,7 +236,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names = [f"`{c}`" for c in docs.columns if c.lower() != "repeats"]
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body")
-    stretches = repeated_stretches(docs.select(doc, body))
+    stretches = repeated_stretches(docs.select(doc, body), crowded)
     ranges = stretches.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     marked = docs.select(F.struct(*names).alias("row"), doc, body).join(ranges, "doc", "left")
     removed = F.pandas_udf(_remove, "kept binary, n_spans long")("body", F.col("ranges.start"), F.col("ranges.stop"))
