@@ -26,7 +26,7 @@ def verify_archive_manifests(small_files: DataFrame) -> DataFrame:
     manifests = small_files.where(F.col("path").rlike(MANIFEST_PATTERN)).select(
         F.col("path").alias("manifest_path"),
         parent_path("path").alias("archive_path"),
-        F.split(F.decode("content", "UTF-8"), "\n").alias("__lines"),
+        F.split(F.col("content").cast("string"), "\n").alias("__lines"),
     )
     # An empty last line (the text ends with a newline) is not a manifest line.
     trimmed = F.when(
@@ -34,7 +34,7 @@ def verify_archive_manifests(small_files: DataFrame) -> DataFrame:
     ).otherwise(F.col("__lines"))
     lines = manifests.select("manifest_path", "archive_path", F.explode(trimmed).alias("line"))
     parts = F.split("line", "\t")
-    good = (F.size(parts) == 2) & (F.length(F.get(parts, 0)) > 0) & (F.length(F.get(parts, 1)) > 0)
+    good = F.is_valid_utf8("line") & (F.size(parts) == 2) & (F.length(F.get(parts, 0)) > 0) & (F.length(F.get(parts, 1)) > 0)
     lines = lines.select(
         "manifest_path",
         "archive_path",

@@ -19,4 +19,4 @@ ready AS (
 SELECT archive_path, regexp_extract(archive_path, '[^/]*$') || '.md5' AS manifest_name,
        string_agg(dest_name || chr(9) || md5 || chr(10), '' ORDER BY r, dest_name) AS manifest_text,
        count(*) AS files
-FROM ranked GROUP BY archive_path
+FROM ranked GROUP BY archive_path HAVING count(*) = count(md5)

@@ -402,8 +402,8 @@ def publish_manifests(spark: SparkSession, root: str) -> DataFrame:
     saved = f"{base}/manifests"
     manifests.write.parquet(saved)
     manifests = spark.read.parquet(saved)
-    write_manifests(manifests, f"{base}/storage", f"{base}/written")
-    return manifests
+    written = write_manifests(manifests, f"{base}/storage", f"{base}/written").where("write_status = 'written'")
+    return manifests.join(written, ["archive_path", "manifest_name"], "left_semi")
 
 
 def stream_listing_dedup(spark: SparkSession, root: str) -> DataFrame:

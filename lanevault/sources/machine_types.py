@@ -38,7 +38,7 @@ def parse_machine_type_lines(lines: DataFrame) -> DataFrame:
     cells = F.from_csv(
         F.col("line"),
         "c0 STRING, c1 STRING",
-        {"sep": "\t", "quote": '"', "mode": "PERMISSIVE", "nullValue": "\u0000null\u0000"},
+        {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000null\u0000"},
     )
     first_no = lines.agg(F.min("line_no").alias("n")).collect()[0]["n"]
     parsed = lines.select("line_no", cells.alias("cells"))

@@ -16,7 +16,7 @@ from lanevault.plans.estate import Estate
 from lanevault.sources.files import checksum_files, list_files, read_heads, stat_paths
 from tests.estate_builder import BUNDLED_LINES, SCHEMAS, at
 
-RUN = "250407_M03543_0443_000000000-DTHBL"
+RUN = "240822_M07715_0091_000000000-KQ4TZ"
 
 
 def write_fastq(path: str, header: str, bases: int) -> None:
@@ -32,7 +32,7 @@ def build_storage() -> str:
     for lane in (1, 2, 4):
         for role in ("R1", "R2", "I1", "I2"):
             bases = 12 if role.startswith("I") else 252
-            header = f"@M03543:443:000000000-DTHBL:{lane}:1101:1000:1000 {role[1]}:N:0:TTTTTTTTTTTT+TTCTTTTTCCTT"
+            header = f"@M07715:91:000000000-KQ4TZ:{lane}:1101:1000:1000 {role[1]}:N:0:ACGTTGCA+CATGGTAC"
             write_fastq(f"{folder}/Undetermined_S0_L00{lane}_{role}_001.fastq.gz", header, bases)
     open(f"{folder}/sample_sheet.csv", "w").close()
     return root

@@ -7,18 +7,18 @@ import pytest
 from lanevault.plans.estate import Estate
 from tests.estate_builder import EstateBuilder, lane_set, record
 
-RUN = "250407_M03543_0443_000000000-DTHBL"
+RUN = "240822_M07715_0091_000000000-KQ4TZ"
 FOLDER = f"/seq/{RUN}"
 SHEET = f"{FOLDER}/sample_sheet.csv"
-MISMATCHED = "240101_M01234_0001_ABCDEFGX"
+MISMATCHED = "221019_M06020_0314_000000000-LW2PD"
 
 
 @pytest.fixture(scope="module")
 def estate(spark):
     b = EstateBuilder()
     b.folder(FOLDER)
-    lane_set(b, RUN, "M03543", "443", "000000000-DTHBL", 1)
-    lane_set(b, RUN, "M03543", "443", "000000000-DTHBL", 2)
+    lane_set(b, RUN, "M07715", "91", "000000000-KQ4TZ", 1)
+    lane_set(b, RUN, "M07715", "91", "000000000-KQ4TZ", 2)
     b.file(SHEET, 0)
     ids = {}
     ids["lane1"] = b.request(f"{FOLDER}/Undetermined_S0_L001_R1_001.fastq.gz", SHEET, min_file_size=100)
@@ -33,7 +33,7 @@ def estate(spark):
     mm_folder = f"/seq/{MISMATCHED}"
     b.folder(mm_folder)
     for role in ("R1", "R2", "I1", "I2"):
-        b.fastq(f"{mm_folder}/Undetermined_S0_L001_{role}_001.fastq.gz", "@M01234:1:ZZZZZZ:1:1101:10000:10000 1:N:0:ATCACG", 10)
+        b.fastq(f"{mm_folder}/Undetermined_S0_L001_{role}_001.fastq.gz", "@M06020:314:000000000-QQ9RN:1:1107:3210:1544 1:N:0:GTCAGT", 10)
     b.file(f"{mm_folder}/sample_sheet.csv", 0)
     ids["strict_mismatch"] = b.request(f"{mm_folder}/Undetermined_S0_L001_R1_001.fastq.gz", f"{mm_folder}/sample_sheet.csv", min_file_size=1)
     ids["lenient_mismatch"] = b.request(
@@ -41,43 +41,43 @@ def estate(spark):
     )
 
     # Laneless files of a second run; one of its lanes is already archived.
-    lf_run = "250218_A00901_1295_BHTKCGDRX5"
+    lf_run = "231130_A01677_0350_AHV9WYDSX7"
     b.folder(f"/seq/{lf_run}")
-    lane_set(b, lf_run, "A00901", "1295", "HTKCGDRX5", 1, laneless=True)
+    lane_set(b, lf_run, "A01677", "350", "HV9WYDSX7", 1, laneless=True)
     b.file(f"/seq/{lf_run}/sample_sheet.csv", 10)
     ids["laneless"] = b.request(f"/seq/{lf_run}/Undetermined_S0_R1_001.fastq.gz", f"/seq/{lf_run}/sample_sheet.csv", dest_dir="/archive/")
 
-    exists_run = "250101_VH12345_0022_222C2NYNX"
-    lane_set(b, exists_run, "VH12345", "22", "222C2NYNX", 3)
+    exists_run = "230914_VH00417_0058_AAF2K7QM5"
+    lane_set(b, exists_run, "VH00417", "58", "AAF2K7QM5", 3)
     b.file(f"/seq/{exists_run}/sample_sheet.csv", 10)
     b.folder(f"/archive/{exists_run}_L003")
     ids["exists"] = b.request(f"/seq/{exists_run}/Undetermined_S0_L003_R1_001.fastq.gz", f"/seq/{exists_run}/sample_sheet.csv")
 
     # Barcode too short: a warning only.
-    bc_run = "201118_D00728_0139_ACD5C3ANXX"
+    bc_run = "220305_D01188_0264_BHX7PLBCX3"
     for role in ("R1", "R2", "I1", "I2"):
-        b.fastq(f"/seq/{bc_run}/Undetermined_S0_L004_{role}_001.fastq.gz", f"@D00728:139:CD5C3ANXX:4:1101:1:1 {role[1]}:N:0:12")
+        b.fastq(f"/seq/{bc_run}/Undetermined_S0_L004_{role}_001.fastq.gz", f"@D01188:264:HX7PLBCX3:4:1101:1:1 {role[1]}:N:0:12")
     b.file(f"/seq/{bc_run}/sample_sheet.csv", 10)
     ids["no_barcode"] = b.request(f"/seq/{bc_run}/Undetermined_S0_L004_R1_001.fastq.gz", f"/seq/{bc_run}/sample_sheet.csv")
 
     # Header lane differs from the name's lane: companions collapse onto R1.
-    cl_run = "210612_NB551353_0107_AHWJFCAFX2"
+    cl_run = "200716_NB502044_0233_BHM3QTAFX4"
     for role in ("R1", "R2", "I1", "I2"):
-        b.fastq(f"/seq/{cl_run}/Undetermined_S0_L001_{role}_001.fastq.gz", f"@NB551353:107:HWJFCAFX2:2:1101:1:1 {role[1]}:N:0:ACGTACGT")
+        b.fastq(f"/seq/{cl_run}/Undetermined_S0_L001_{role}_001.fastq.gz", f"@NB502044:233:HM3QTAFX4:2:1101:1:1 {role[1]}:N:0:ACGTACGT")
     b.file(f"/seq/{cl_run}/sample_sheet.csv", 10)
     ids["collapsed_lenient"] = b.request(
         f"/seq/{cl_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{cl_run}/sample_sheet.csv", allow_check_failures=True
     )
 
     # Unreadable R1 head (made-up corrupt capture).
-    bad_run = "20250429_LH00732_0028_A22YJWWLT3"
+    bad_run = "20240611_LH00219_0147_B23RMKZLT4"
     b.fastq(f"/seq/{bad_run}/Undetermined_S0_L001_R1_001.fastq.gz", None, head=b"\x1f\x8b\x08garbage")
     b.file(f"/seq/{bad_run}/sample_sheet.csv", 10)
     ids["unreadable"] = b.request(f"/seq/{bad_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{bad_run}/sample_sheet.csv")
 
     # Two requests for one lane: the smaller r1_path (then id) keeps the folder.
-    dup_run = "20250610_SH00024_0006_ASC2107697-SC3"
-    lane_set(b, dup_run, "SH00024", "6", "SC2107697-SC3", 1)
+    dup_run = "20251002_SH00131_0012_BSC3318842-SC2"
+    lane_set(b, dup_run, "SH00024", "6", "SC3318842-SC2", 1)
     b.file(f"/seq/{dup_run}/sample_sheet.csv", 10)
     ids["dup_first"] = b.request(f"/seq/{dup_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{dup_run}/sample_sheet.csv", request_id=90)
     ids["dup_second"] = b.request(f"/seq/{dup_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{dup_run}/sample_sheet.csv", request_id=91)
@@ -105,7 +105,7 @@ def test_verdicts(estate):
     assert v["strict_mismatch"].reason == "path_header_mismatch" and v["strict_mismatch"].warnings == []
     # The strict request for the same lane is rejected, so the lenient one has no competitor.
     assert v["lenient_mismatch"].accepted and v["lenient_mismatch"].warnings == ["path_header_mismatch"]
-    assert v["laneless"].accepted and v["laneless"].archive_path == "/archive/250218_A00901_1295_BHTKCGDRX5_L001"
+    assert v["laneless"].accepted and v["laneless"].archive_path == "/archive/231130_A01677_0350_AHV9WYDSX7_L001"
     assert v["exists"].reason == "destination_exists"
     assert v["no_barcode"].accepted and v["no_barcode"].warnings == ["no_index_barcodes"]
     assert v["collapsed_lenient"].reason == "companion_unresolved"
@@ -136,7 +136,7 @@ def test_summary_and_mismatches(estate):
     summary = {r.request_id: r for r in e.set_summary.collect()}
     mm = summary[ids["strict_mismatch"]]
     assert (mm.members, mm.present, mm.all_match, mm.all_large) == (4, 4, False, True)
-    assert mm.mismatching_ids == ["M01234_1_ZZZZZZ_1"] * 4
+    assert mm.mismatching_ids == ["M06020_314_000000000-QQ9RN_1"] * 4
     assert summary[ids["too_small"]].size_ok == [False, False, False, False]
     # A missing laned R1 has no header lane, so its set cannot be expanded or summarized.
     assert ids["lane3"] not in summary
