@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.config import shared_dir
-from lanevault.llm.components import connected_components
+from lanevault.operators.components import connected_components
 from lanevault.llm.words import ASCII_LOWER, per_text, words_of
 
 SHINGLE_WORDS = 3

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lanevault.llm import mixing, url_filter, vector_graph, warc
-from lanevault.llm.components import connected_components
+from lanevault.operators.components import connected_components
 
 RULES = {"net/": "block", "example.net/en/": "allow", "bad.org/": "block", "good.org/": "allow"}
 
