@@ -77,7 +77,7 @@ def estate(spark):
 
     # Two requests for one lane: the smaller r1_path (then id) keeps the folder.
     dup_run = "20251002_SH00131_0012_BSC3318842-SC2"
-    lane_set(b, dup_run, "SH00024", "6", "SC3318842-SC2", 1)
+    lane_set(b, dup_run, "SH00131", "12", "SC3318842-SC2", 1)
     b.file(f"/seq/{dup_run}/sample_sheet.csv", 10)
     ids["dup_first"] = b.request(f"/seq/{dup_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{dup_run}/sample_sheet.csv", request_id=90)
     ids["dup_second"] = b.request(f"/seq/{dup_run}/Undetermined_S0_L001_R1_001.fastq.gz", f"/seq/{dup_run}/sample_sheet.csv", request_id=91)
