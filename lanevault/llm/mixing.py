@@ -107,7 +107,8 @@ def fit_rates(members: DataFrame, targets: Sequence[float]) -> DataFrame:
     by each domain's own size, so that small domains are met as well as large
     ones. A target that no non-negative rates can reach is approached as far as possible.
 
-    A rate depends on the document's chances alone. The steps therefore run
+    A document without tokens cannot change a total and keeps its rate of 1. Any other
+    rate depends on the document's chances alone. The steps therefore run
     over the tokens summed per distinct rounded chances, a table whose size the
     rounding bounds.
     """
@@ -131,7 +132,8 @@ def fit_rates(members: DataFrame, targets: Sequence[float]) -> DataFrame:
         change = reduce(Column.__add__, (c * float(m) for c, m in zip(chance, step * weights * missing)))
         cells = cells.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") + change)).checkpoint()
     # at most one row per rounded combination of chances, however many documents there are
-    return rounded.join(F.broadcast(cells.drop("tokens")), "chances", "left")
+    fitted = rounded.join(F.broadcast(cells.drop("tokens")), "chances", "left")
+    return fitted.withColumn("rate", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float]) -> DataFrame:
