@@ -1,8 +1,9 @@
 """Byte-pair encoding of whole corpora that encodes shared word beginnings once.
 
-New words go into a trie. The trie is walked depth first, and each node keeps
-only the last token of the encoding of the letters so far: the encoding of a
-word is read backwards from these last tokens. Which token ends a prefix is
+New words form a trie, held as the sorted words and the depths at which they
+branch off. It is walked depth first, and each node keeps only the last token of
+the encoding of the letters so far: the encoding of a word is read backwards
+from these last tokens. Which token ends a prefix is
 decided by the merge rules alone. A token fits after another if merging would
 leave the border between them untouched, and exactly one token that ends the
 prefix fits after the encoding of what stands before it.
@@ -56,7 +57,7 @@ class TrieEncoder:
         model = parsed["model"]
         self._suffix = model["end_of_word_suffix"] or ""
         self._ids: dict[str, int] = model["vocab"]
-        self._longest = max(map(len, self._ids))
+        self._beginnings = {token[:size] for token in self._ids for size in range(1, len(token) + 1)}
         self._made: dict[str, int] = {}
         self._parts: dict[str, tuple[str, str]] = {}
         self._merges: dict[tuple[str, str], int] = {}
@@ -90,51 +91,57 @@ class TrieEncoder:
             else:  # of two equal merges the left one comes first
                 before, right = made_right + 1, self._parts[right][0]
 
-    def _last_token(self, letters: str, ends: list[str], end_mark: str = "") -> str:
-        """The last token of ``letters`` + ``end_mark``; ``ends`` has the last token of every shorter prefix."""
-        ids, fits, size = self._ids, self._fits, len(letters)
-        for start in range(max(0, size - self._longest), size):
-            token = letters[start:] + end_mark
-            if token in ids and (start == 0 or fits[ends[start], token]):
-                return token
-        return ""  # a letter that the vocabulary lacks
-
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """The token ids of each distinct word."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = True
+        """The token ids of each distinct word.
+
+        Words in ascending order are the leaves of their trie as a depth-first walk
+        meets them, so the path to a word is kept and cut back to where the next one
+        branches off. ``ends`` holds the last token of every prefix on the path and
+        ``firsts`` the first place at which a token could begin that goes on there.
+        """
+        ids, fits, beginnings, mark = self._ids, self._fits, self._beginnings, self._suffix
         found: dict[str, tuple[int, ...]] = {}
-        ends = [""]
-        waiting = [("", root)]
-        while waiting:
-            letters, node = waiting.pop()
-            if letters:
-                del ends[len(letters) :]
-                ends.append(self._last_token(letters, ends) if len(node) > ("" in node) else "")
-            for letter, below in node.items():
-                if letter:
-                    waiting.append((letters + letter, below))
+        ends, firsts, before = [""], [0], ""
+        for word in sorted(words):
+            size = len(word)
+            branch = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                branch += 1
+            del ends[branch + 1 :], firsts[branch + 1 :]
+            first = firsts[-1]
+            for stop in range(len(ends), size):
+                while first < stop and word[first:stop] not in beginnings:
+                    first += 1
+                firsts.append(first)
+                for start in range(first, stop):
+                    token = word[start:stop]
+                    if token in ids and (not start or fits[ends[start], token]):
+                        ends.append(token)
+                        break
                 else:
-                    found[letters] = self._read_back(letters, ends)
+                    ends.append("")  # a letter that the vocabulary lacks
+            before = word
+
+            # the very last token also carries the word's end mark; the others are read backwards from it
+            numbers, at = [], size
+            for start in range(first, size):
+                token = word[start:] + mark
+                if token in ids and (not start or fits[ends[start], token]):
+                    numbers.append(ids[token])
+                    at = start
+                    break
+            else:
+                at -= 1
+            while at > 0:
+                token = ends[at]
+                if token:
+                    numbers.append(ids[token])
+                at -= len(token) or 1
+            found[word] = tuple(reversed(numbers))
         return found
 
-    def _read_back(self, letters: str, ends: list[str]) -> tuple[int, ...]:
-        """A word's ids from its last tokens; the very last one also carries the word's end mark."""
-        ids = []
-        at, token = len(letters) + len(self._suffix), self._last_token(letters, ends, self._suffix)
-        while at > 0:
-            if not token:
-                at, token = at - 1, ends[at - 1]
-                continue
-            ids.append(self._ids[token])
-            at -= len(token)
-            token = ends[at]
-        return tuple(reversed(ids))
-
     def _words(self, part: str) -> Iterator[str | int]:
         """The words of one part of a text, and the ids of special tokens in it."""
         for stretch in self._special_pattern.split(part) if self._special_pattern else [part]:
@@ -179,7 +186,7 @@ class TrieEncoder:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         unknown = self._known.lacking(set(chain.from_iterable(split)))
         collecting = gc.isenabled()
-        gc.disable()  # the trie's many small dictionaries hold no cycles, and looking for some takes half the time
+        gc.disable()  # the many new tuples hold no cycles, and looking for some takes long
         try:
             self._learn(unknown)
         finally:
