@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanevault.functions.text import base_name, pad_lane, parent_path
+from lanevault.functions.text import base_name, pad_lane, parent_path, with_fields_once
 from lanevault.operators.names import with_name_fields
 from lanevault.operators.runs import locate_runs, with_run_fields
 from lanevault.sources.machine_types import MachineTypes
@@ -346,3 +346,32 @@ def size_quantiles(listing: DataFrame, machine_types: MachineTypes) -> DataFrame
         F.get("__q", 1).alias("p90"),
         F.get("__q", 2).alias("p99"),
     )
+
+
+def reclaimable_space(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """Per run folder under ``/seq/``, the lane files with an intact archive copy and the space they take.
+
+    A copy is intact if it has its source's size and lies in an archive folder of
+    the run that also holds its manifest. Archiving may have put the lane into the name.
+    """
+    pattern = "^/archive/([^/]*)_L([0-9]{3})/([^/]+)\\z"
+    parts = {name: F.regexp_extract("path", pattern, n + 1) for n, name in enumerate(["run_name", "digits", "name"])}
+    archived = with_fields_once(listing.where(~F.col("is_dir") & F.col("path").rlike(pattern)), parts)
+    is_manifest = F.col("name") == F.concat("run_name", F.lit("_L"), "digits", F.lit(".md5"))
+    complete = archived.where(is_manifest).select("run_name", "digits")
+    copies = archived.join(complete, ["run_name", "digits"], "left_semi")
+    lane_part = F.concat(F.lit("Undetermined_S0_L"), "digits", F.lit("_"))
+    laneless = F.concat(F.lit("Undetermined_S0_"), F.expr("substring(name, 22)"))
+    was_laneless = F.startswith("name", lane_part) & laneless.rlike("(?s)^Undetermined_S0_[RI]")
+    names = F.array_compact(F.array("name", F.when(was_laneless, laneless)))
+    copies = copies.select("run_name", F.explode(names).alias("file_name"), "size_bytes").distinct()
+    sources = seq_files(listing, machine_types).where(F.col("name_error").isNull())
+    sources = sources.select("run_folder", "run_name", base_name("path").alias("file_name"), "size_bytes")
+    marked = sources.join(copies.withColumn("safe", F.lit(True)), ["run_name", "file_name", "size_bytes"], "left")
+    return marked.groupBy("run_folder", "run_name").agg(
+        F.count("*").alias("files"),
+        F.count("safe").alias("archived_files"),
+        F.sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"),
+        F.sum(F.when(F.col("safe"), F.col("size_bytes")).otherwise(0)).alias("reclaimable_bytes"),
+        (F.count("*") == F.count("safe")).alias("complete"),
+    )

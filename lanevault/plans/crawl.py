@@ -1,9 +1,8 @@
 """Crawl real storage into the estate tables ``fs_entries`` and ``fastq_heads``.
 
-The top level of each root is listed on the driver (one directory, a bounded
-list of run folders); each subtree is then walked by an executor task with
-``os.scandir``, so empty files (sample sheets may be empty) and folders are
-seen too, which a ``binaryFile`` scan skips. Heads are captured for FASTQ
+Folders are listed by executor tasks with ``os.scandir``, one depth after the
+other, so empty files (sample sheets may be empty) and folders are seen too,
+which a ``binaryFile`` scan skips. Heads are captured for FASTQ
 names only, reading at most ``head_bytes`` per file.
 """
 
@@ -11,14 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import stat as stat_mod
+from collections.abc import Iterator
+from itertools import count, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanevault.sources.files import HEAD_BYTES, local_path, read_heads
+from lanevault.plans.archive import copy_tasks
+from lanevault.sources.files import HEAD_BYTES, local_path, read_heads, stat_paths
+from lanevault.sources.heads import read_first_lines
+
+#: Rows of a large folder that a task holds at once.
+ROWS_PER_FRAME = 10_000
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -32,70 +37,50 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def _walk(top: str, storage_root: str, crawler: str):
-    """Yield listing rows for ``top`` and everything below it (estate paths)."""
+def _time(seconds: float) -> dt.datetime:
+    return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc)
+
+
+def _list_folder(path: str, storage_root: str, crawler: str) -> Iterator[tuple]:
+    """Listing rows of what lies directly in a folder; entries that vanish meanwhile are left out."""
     now = dt.datetime.now(tz=dt.timezone.utc)
-    cut = len(storage_root)
-    stack = [top]
-    first = True
-    while stack:
-        current = stack.pop()
-        try:
-            st = os.stat(current)
-        except OSError:
-            continue
-        mtime = dt.datetime.fromtimestamp(st.st_mtime, tz=dt.timezone.utc)
-        if stat_mod.S_ISDIR(st.st_mode):
-            yield (current[cut:], None, True, mtime, now, crawler)
-            try:
-                with os.scandir(current) as entries:
-                    for entry in entries:
-                        if entry.is_dir(follow_symlinks=False):
-                            stack.append(entry.path)
-                        else:
-                            try:
-                                est = entry.stat(follow_symlinks=False)
-                            except OSError:
-                                continue
-                            emtime = dt.datetime.fromtimestamp(est.st_mtime, tz=dt.timezone.utc)
-                            yield (entry.path[cut:], int(est.st_size), False, emtime, now, crawler)
-            except OSError:
-                continue
-        elif first:
-            yield (current[cut:], int(st.st_size), False, mtime, now, crawler)
-        first = False
-
-
-def crawl_listing(spark: SparkSession, roots: list[str], storage_root: str = "", crawler: str = "lanevault") -> DataFrame:
-    """Listing rows for everything under ``roots`` (estate paths, e.g. ``/seq``)."""
-    tops = []
-    for root in roots:
-        base = local_path(storage_root, root)
-        tops.append(base)
-        if os.path.isdir(base):
-            with os.scandir(base) as entries:
-                tops.extend(e.path for e in entries)
-    # The roots themselves are listed without descending; their children are subtrees.
-    subtrees = spark.createDataFrame([(t, t in [local_path(storage_root, r) for r in roots]) for t in tops], "top string, shallow boolean")
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for top, shallow in zip(pdf["top"], pdf["shallow"]):
-                if shallow:
-                    try:
-                        st = os.stat(top)
-                    except OSError:
-                        continue
-                    mtime = dt.datetime.fromtimestamp(st.st_mtime, tz=dt.timezone.utc)
-                    now = dt.datetime.now(tz=dt.timezone.utc)
-                    rows.append((top[len(storage_root):], None, True, mtime, now, crawler))
-                else:
-                    rows.extend(_walk(top, storage_root, crawler))
-            yield pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
-
-    n = max(1, min(len(tops), spark.sparkContext.defaultParallelism * 4))
-    return subtrees.repartition(n).mapInPandas(run, LISTING_SCHEMA)
+    try:
+        with os.scandir(local_path(storage_root, path) or "/") as entries:
+            for entry in entries:
+                try:
+                    found, is_dir = entry.stat(follow_symlinks=False), entry.is_dir(follow_symlinks=False)
+                except OSError:
+                    continue
+                yield f"{path}/{entry.name}", None if is_dir else found.st_size, is_dir, _time(found.st_mtime), now, crawler
+    except OSError:
+        return
+
+
+def crawl_listing(spark: SparkSession, roots: list[str], out_dir: str, storage_root: str = "", crawler: str = "lanevault") -> DataFrame:
+    """Listing rows for ``roots`` (such as ``/seq``) and everything below; ``/`` itself has no row.
+
+    All folders of one depth are listed at once, a folder being the unit of work,
+    and saved under ``out_dir``: a deep tree costs one step for each level.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                rows = _list_folder(path, storage_root, crawler)
+                while part := list(islice(rows, ROWS_PER_FRAME)):
+                    frame = pd.DataFrame(part, columns=LISTING_SCHEMA.names)
+                    yield frame.astype({"size_bytes": "Int64"})
+
+    tops = spark.createDataFrame([(root.rstrip("/"),) for root in roots], "path string")
+    known = stat_paths(tops.where("path <> ''"), storage_root).where("exists").drop("exists")
+    known = known.withColumns({"listed_at": F.current_timestamp(), "crawler": F.lit(crawler)}).select(*LISTING_SCHEMA.names)
+    known.write.parquet(f"{out_dir}/0")
+    folders = tops
+    for level in count(1):
+        folders.repartition(copy_tasks(spark), "path").mapInPandas(run, LISTING_SCHEMA).write.parquet(f"{out_dir}/{level}")
+        folders = spark.read.parquet(f"{out_dir}/{level}").where("is_dir").select("path")
+        if folders.isEmpty():
+            return spark.read.parquet(*[f"{out_dir}/{n}" for n in range(level + 1)])
 
 
 def crawl_estate(
@@ -111,7 +96,7 @@ def crawl_estate(
     Returns both tables as written. The listing is written first and read
     back, so every head capture comes from the same crawl.
     """
-    listing = crawl_listing(spark, roots, storage_root, crawler)
+    listing = crawl_listing(spark, roots, os.path.join(out_root, "levels"), storage_root, crawler)
     listing.write.parquet(os.path.join(out_root, "fs_entries.parquet"))
     listed = spark.read.parquet(os.path.join(out_root, "fs_entries.parquet"))
     fastq = listed.where(~F.col("is_dir") & F.substring_index("path", "/", -1).contains("fastq")).select(
@@ -122,3 +107,14 @@ def crawl_estate(
     )
     heads.write.parquet(os.path.join(out_root, "fastq_heads.parquet"))
     return listed, spark.read.parquet(os.path.join(out_root, "fastq_heads.parquet"))
+
+
+def crawl_storage(spark: SparkSession, out_root: str, storage_root: str = "") -> DataFrame:
+    """Everything on a disk with its size and, for FASTQ files, the first line or why it cannot be read.
+
+    The listing and the first lines are saved as tables under ``out_root``.
+    """
+    listing, heads = crawl_estate(spark, ["/"], out_root, storage_root)
+    read_first_lines(heads).drop("captured_at").write.parquet(os.path.join(out_root, "first_lines.parquet"))
+    lines = spark.read.parquet(os.path.join(out_root, "first_lines.parquet"))
+    return listing.select("path", "is_dir", "size_bytes").join(lines, "path", "left")

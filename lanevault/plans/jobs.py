@@ -24,6 +24,7 @@ from lanevault.operators import (
     readsets,
     requests as request_ops,
     runs,
+    samples,
     state,
     verdicts,
 )
@@ -258,9 +259,36 @@ def copy_size_drift(spark: SparkSession, root: str) -> DataFrame:
     return copylog.copy_size_drift(e.copy_events, e.listing)
 
 
+def archive_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Read files and bytes archived per UTC day by the archive job."""
+    return copylog.archive_throughput(_estate(spark, root).table("job_copies"))
+
+
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from each archived request's submission to its folder's publication."""
+    e = _estate(spark, root)
+    return copylog.request_latency(e.requests, e.table("job_copies"))
+
+
 # ----------------------------------------------------------------- estate reports
 
 
+def load_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample of the captured sample sheets; sheets without any are saved as a quarantine table."""
+    e = _estate(spark, root)
+    base = job_dir(spark, "samples", fresh=True)
+    samples.read_sheets(e.small_files, e.machine_types).write.parquet(f"{base}/sheets")
+    sheets = spark.read.parquet(f"{base}/sheets")
+    samples.sheets_without_samples(sheets).write.parquet(f"{base}/quarantine")
+    return samples.sample_table(sheets, e.fs, e.machine_types)
+
+
+def reclaimable_space(spark: SparkSession, root: str) -> DataFrame:
+    """Per run folder, the lane files that have an intact archive copy and their size."""
+    e = _estate(spark, root)
+    return estate_ops.reclaimable_space(e.listing, e.machine_types)
+
+
 def run_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files, bytes, lanes, machine type and run date per run folder under /seq/."""
     e = _estate(spark, root)

@@ -7,9 +7,13 @@ duplicates - is cleaned by the same rules wherever it comes from.
 
 from __future__ import annotations
 
+import csv
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +84,38 @@ def _loaded_types(lines: DataFrame) -> DataFrame:
     ).select("instrument_code", "machine_type", F.lit("loaded").alias("source"))
 
 
+def parse_machine_type_file(content: bytes) -> dict[str, str]:
+    """Code and type of each usable row of a TSV file, the last one of a code; empty if it is not UTF-8."""
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError:
+        return {}
+    csv.field_size_limit(max(len(text), 1 << 17))
+    rows = list(csv.reader(text.splitlines(), delimiter="\t"))
+    if rows and rows[0] and rows[0][0].lower() in HEADER_CELLS:
+        del rows[0]
+    pairs = ([cell.strip(" \t\n\v\f\r") for cell in row[:2]] for row in rows)
+    return {pair[0]: pair[1] for pair in pairs if len(pair) == 2 and all(pair)}
+
+
+def load_machine_types_file(spark: SparkSession, path: str) -> DataFrame:
+    """The instrument codes of one TSV file, or the bundled ones if it is missing or has no usable row."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                found = parse_machine_type_file(content)
+                yield pd.DataFrame({"instrument_code": list(found), "machine_type": list(found.values()), "source": "loaded"}, dtype=object)
+
+    try:
+        loaded = spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, MACHINE_TYPES_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return load_machine_types(None, spark)
+    return load_machine_types(None, spark) if loaded.isEmpty() else loaded
+
+
 def _warn_fallback() -> None:
     warnings.warn(
         "no usable instrument-code line; falling back to the bundled machine types",

@@ -149,10 +149,10 @@ def test_crawl_sees_every_entry(setup, spark):
     assert sheet not in captured
 
 
-def test_retried_copy_removes_its_own_leftovers_only(tmp_path):
+def test_copying_removes_leftovers_of_its_own_run_only(spark, tmp_path):
     import pandas as pd
 
-    from lanevault.plans.archive import copy_folder
+    from lanevault.plans.archive import write_archive
 
     storage = str(tmp_path)
     src = f"{storage}/seq/run/x_R1_001.fastq.gz"
@@ -165,8 +165,9 @@ def test_retried_copy_removes_its_own_leftovers_only(tmp_path):
         [(1, "/archive/run_L001", 0, "fastq", "/seq/run/x_R1_001.fastq.gz", "x_R1_001.fastq.gz", "/archive/run_L001/x_R1_001.fastq.gz", True)],
         columns=["request_id", "archive_path", "ordinal", "kind", "src_path", "dest_name", "dest_path", "read_only"],
     )
-    out = copy_folder(rows, storage, "run_L001.md5", run_id="r1")
-    assert out["published"].all()
+    names = spark.createDataFrame([("/archive/run_L001", "run_L001.md5")], "archive_path string, manifest_name string")
+    out = write_archive(spark.createDataFrame(rows), names, storage, f"{storage}/copies", run_id="r1")
+    assert out.where("published").count() == 1
     assert sorted(os.listdir(f"{storage}/archive")) == [".run_L001.staging-other-x", "run_L001"]
     again = copy_folder(rows, storage, "run_L001.md5", run_id="r1")
     assert again["published"].all()  # a retry that finds its own finished folder succeeds
