@@ -152,7 +152,7 @@ def test_crawl_sees_every_entry(setup, spark):
 def test_copying_removes_leftovers_of_its_own_run_only(spark, tmp_path):
     import pandas as pd
 
-    from lanevault.plans.archive import write_archive
+    from lanevault.plans.archive import copy_folder, write_archive
 
     storage = str(tmp_path)
     src = f"{storage}/seq/run/x_R1_001.fastq.gz"
