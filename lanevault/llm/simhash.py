@@ -13,6 +13,9 @@ all kept positions of some table and meets there: none is missed.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -51,13 +54,18 @@ def fingerprint(text: str) -> int:
     return int(np.packbits(2 * ones > len(starts)).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint)`` for each row of ``docs(doc_id, text)``; a null text has no words."""
+def _described(docs: DataFrame, describe: Callable[[str], tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """``doc_id`` and what ``describe`` makes of the text, for each row of ``docs(doc_id, text)``; a null text is empty."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     id_type = pa.string() if kind == "string" else pa.int64()
-    schema = pa.schema([("doc_id", id_type), ("fingerprint", pa.int64())])
-    run = per_text(lambda text: (fingerprint(text),), schema)
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    run = per_text(describe, pa.schema([("doc_id", id_type), *columns.items()]))
+    kinds = [f"{name} {'string' if column == pa.string() else 'long'}" for name, column in columns.items()]
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join([f"doc_id {kind}", *kinds]))
+
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``(doc_id, fingerprint)`` for each row of ``docs(doc_id, text)``; a null text has no words."""
+    return _described(docs, lambda text: (fingerprint(text),), {"fingerprint": pa.int64()})
 
 
 def covering_masks(positions: list[int]) -> list[int]:
@@ -99,6 +107,12 @@ def close_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return left.join(right, ["part", "bits", "second"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def _with_component(prints: DataFrame) -> DataFrame:
+    """``prints``, one row per ``fingerprint``, with the ``component`` that all fingerprints of a group share."""
+    linked = connected_components(close_pairs(prints)).withColumnRenamed("node", "fingerprint")
+    return prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: each document's fingerprint and the least doc_id of its group.
 
@@ -108,13 +122,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs).checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(close_pairs(prints)).withColumnRenamed("node", "fingerprint")
-    prints = prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    prints = _with_component(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = prints.groupBy("component").agg(F.min("first_id").alias("component_id"))
     grouped = prints.join(groups, "component").select("fingerprint", "component_id")
     return marked.join(grouped, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the least doc_id, null being the greatest.
+
+    Rows are told apart by doc_id and text together, so different texts stay even
+    if they share a doc_id or have none.
+    """
+    shared_dir(docs.sparkSession)
+    columns = {"fingerprint": pa.int64(), "text_sha256": pa.string()}
+    marked = _described(docs, lambda text: (fingerprint(text), hashlib.sha256(text.encode()).hexdigest()), columns).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_sha256")
+    prints = _with_component(marked.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    first = prints.groupBy("component").agg(F.min("first").alias("first"))
+    first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_sha256").alias("first_sha256"))
+    named = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_sha256") == F.col("first_sha256"))
+    return named.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).drop("text_sha256")
+
+
 def hex_digits(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")

@@ -1,0 +1,24 @@
+"""Stages of the training-data pipeline on small tables with odd rows."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+DOCUMENTS = "doc_id long, text string"
+
+
+def _words(seed: int, n: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(n))
+
+
+def test_different_texts_stay_whatever_their_ids(spark, scratch):
+    texts = [_words(n, 200) for n in range(8)]
+    ids = [None, None, None, 1, 1, 2, 3, 3]
+    rows = [*zip(ids, texts), (None, texts[0]), (9, texts[1]), (1, texts[3]), (7, texts[5])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCUMENTS), scratch)
+    expected = [(None, texts[0]), (9, texts[1]), (None, texts[2]), *zip(ids[3:], texts[3:])]
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
