@@ -140,17 +140,15 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float
     """``(doc_id, tokens, chances, rate)`` per doc_id for the wanted shares of tokens per domain.
 
     The domain with the greatest weight is used about once, and its total sets those
-    of the others; a domain with fewer tokens than its share keeps them all, so that
-    none is repeated to fill a gap. ``weights`` need not add up to 1. An empty table
-    gives an empty result.
+    of the others; the documents of a domain with fewer tokens than its share get rates
+    above 1. ``weights`` need not add up to 1. An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     domains = list(weights)
     members = memberships(docs, fit_domains(docs, labels, domains)).checkpoint()
-    supply = members.agg(*[F.sum(F.col("tokens") * F.col("chances")[k]) for k in range(len(domains))]).first()
-    supply = {domain: float(total or 0) for domain, total in zip(domains, supply)}
     main = max(domains, key=lambda domain: weights[domain])
-    return fit_rates(members, [min(supply[d], supply[main] * weights[d] / weights[main]) for d in domains])
+    supply = members.agg(F.sum(F.col("tokens") * F.col("chances")[domains.index(main)])).first()[0] or 0.0
+    return fit_rates(members, [supply * weights[domain] / weights[main] for domain in domains])
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def test_rates_meet_targets(spark):
         assert sum(row.tokens * row.rate * row.chances[k] for row in fitted) == pytest.approx(target, rel=0.01)
 
 
+def test_scarce_domains_reach_their_share(spark):
+    texts = ["bad awful wrong text" if n % 50 == 0 else "fine clear good prose" for n in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 50 = 0, 'poor', 'good') as domain")
+    mixed = mixing.apply_rates(docs, mixing.mixing_rates(docs, labels, {"good": 0.9, "poor": 0.1}))
+    assert mixed.where("text like 'bad%'").count() / mixed.count() == pytest.approx(0.1, abs=0.02)
+
+
 def test_search_finds_nearest_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 16)).astype(np.float32)
     vectors[500:520] = vectors[7]
