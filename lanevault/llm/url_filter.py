@@ -29,7 +29,7 @@ LINK_TARGET = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH_TARGET = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
 
 #: Query parameters that only record where a visitor came from.
-TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid)=[^&]*(&|$)"
+TRACKING = r"(^|&)(utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 
 
 def _after_scheme(url: Column) -> Column:
@@ -72,18 +72,41 @@ def address(url: Column) -> Column:
 def canonical_address(name: Column) -> Column:
     """The address without mobile or ``www`` host, tracking parameters and closing slash."""
     bare = F.regexp_replace(name, r"^(www|m)\.(?=[^/?]+\.)", "")
-    query = F.regexp_replace(F.regexp_extract(bare, r"\?(.*)$", 1), TRACKING, "")
+    query = F.regexp_replace(F.regexp_replace(F.regexp_extract(bare, r"\?(.*)$", 1), TRACKING, ""), "^&+|&+$", "")
     path = F.regexp_replace(F.regexp_extract(bare, r"^([^?]*)", 1), r"/+$", "")
     return F.when(query == "", path).otherwise(F.concat(path, F.lit("?"), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` segments carried out; ``..`` never leaves the root."""
+    segments = F.split(F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def follow(done: Column, segment: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(segment == "..", up).when(segment == ".", done).otherwise(F.concat(done, F.array(segment)))
+
+    followed = F.aggregate(F.slice(segments, 2, F.size(segments)), F.array(F.lit("")), follow)
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(followed, "/")).otherwise(path)
+
+
 def _absolute(target: Column, url: Column) -> Column:
-    root = F.concat(F.lit("http://"), host_of(url))
+    """The URL that a link target in the HTML of the page ``url`` leads to; null for an empty target or one outside the web."""
+    target = F.regexp_replace(target, "(?i)&(amp|#0*38|#x0*26);", "&")
+    page_path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    path, rest = F.regexp_extract(target, r"^([^?#]*)", 1), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    page_query = F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)", 1)
+    full = (
+        F.when(path.startswith("/"), _without_dots(path))
+        .when(path != "", _without_dots(F.concat(F.regexp_extract(page_path, r"^(.*/)", 1), path)))
+        .when(rest.startswith("?"), path_of(url))
+        .otherwise(F.concat(path_of(url), page_query))
+    )
     return (
-        F.when(target == "", None)
-        .when(F.instr(target, "://") > 0, target)
+        F.when((target == "") | (host_of(url) == ""), None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(root, target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .otherwise(F.concat(F.lit("http://"), host_of(url), full, rest))
     )
 
 
@@ -93,8 +116,9 @@ def link_edges(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0), LINK_TARGET, 1)
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), REFRESH_TARGET, 1)
     own = address(url)
-    found = F.array(address(_absolute(canonical, url)), address(_absolute(refresh, url)), canonical_address(own))
-    return pages.select(own.alias("a"), F.explode(found).alias("b")).where("a <> b")
+    links = pages.select("url", canonical.alias("canonical"), refresh.alias("refresh"))
+    found = F.array(address(_absolute(F.col("canonical"), url)), address(_absolute(F.col("refresh"), url)), canonical_address(own))
+    return links.select(own.alias("a"), F.explode(found).alias("b")).where("a <> b")
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], redirects: DataFrame | None = None) -> DataFrame:

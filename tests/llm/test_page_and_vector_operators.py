@@ -44,6 +44,38 @@ def test_urls_follow_rules_and_aliases(spark):
     assert found[6][:3] == found[7][:3] == ("", "", None)
 
 
+@pytest.mark.parametrize(
+    "target, expected",
+    [
+        ("page.html", "a.com/x/page.html"),
+        ("../up/./z", "a.com/up/z"),
+        ("../../..", "a.com/"),
+        ("?a=1&amp;b=2", "a.com/x/y?a=1&b=2"),
+        ("/top?next=http://b.com/", "a.com/top?next=http://b.com/"),
+        ("//B.com/z#part", "b.com/z"),
+        ("https://b.com/?a=1&#38;b=2", "b.com/?a=1&b=2"),
+        ("mailto:me", None),
+    ],
+)
+def test_link_targets_are_resolved(spark, target, expected):
+    html = [f'<link rel="canonical" href="{target}">', f'<meta http-equiv="refresh" content="0; url={target}">']
+    pages = spark.createDataFrame([("http://a.com/x/y?q=1", text) for text in html], "url string, html string")
+    assert [row.b for row in url_filter.link_edges(pages).collect()] == [expected] * 2 * (expected is not None)
+
+
+def test_only_whole_tracking_parameters_are_dropped(spark):
+    names = {
+        "a.com/?page=2&ref=x": "a.com?page=2",
+        "a.com/?ref=x&page=2": "a.com?page=2",
+        "a.com/?a=1&gclid=x&utm_source=y&b=2": "a.com?a=1&b=2",
+        "a.com/?pref=1": "a.com?pref=1",
+        "a.com/?ref=x&fbclid=y": "a.com",
+    }
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    found = rows.select("name", url_filter.canonical_address(rows["name"]).alias("canonical")).collect()
+    assert {row.name: row.canonical for row in found} == names
+
+
 def test_archives_come_back_with_revisits(spark):
     body = "é" * 600
     pages = [(1, "http://a/", body), (2, "http://b/", body), (3, None, None), (4, "http://c/", "short"), (5, "http://d/", "short")]
