@@ -98,10 +98,10 @@ class PieceEncoder:
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Each text's ids as little-endian unsigned 32-bit numbers, ``end`` after them."""
         whole = [any(name in text for name in self._special) for text in texts]
-        split = [[] if alone else self._split("\0" + text) for text, alone in zip(texts, whole)]
+        split = [[] if alone else self._split("\n" + text) for text, alone in zip(texts, whole)]
         new = self._known.lacking(set(chain.from_iterable(split)))
-        # a first piece is marked by "\0", all others follow a space
-        asked = [piece[1:] if piece[:1] == "\0" else f" {piece}" for piece in new]
+        # a first piece is marked by a line break; all others follow a space and begin with a visible character
+        asked = [piece[1:] if piece[:1] == "\n" else f" {piece}" for piece in new]
         for piece, found in zip(new, self._library.encode_batch_fast(asked, add_special_tokens=False)):
             self._known.answers[piece] = np.array(found.ids, "<u4").tobytes()
         closing = end.to_bytes(4, "little")

@@ -104,7 +104,7 @@ def test_packed_ids_come_back(bits):
 def test_token_files_hold_the_librarys_ids(spark):
     definition = _definition("byte_bpe_50k.json")
     library = Tokenizer.from_str(definition)
-    texts = [*ODD, "two  spaces <|endoftext|>", _words(1, 2000)]
+    texts = [*ODD, "two  spaces <|endoftext|>", "a \0b", "\0b \nb", "\nb b", _words(1, 2000)]
     files = token_files.write_token_files(_frame(spark, texts), definition, 2)
     found = {name: ids.tolist() for row in files.collect() for name, _, ids in token_files.TokenFile(row.path).documents()}
     assert found == {n: [*library.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)}
