@@ -31,9 +31,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the long passages that occur more than once; a letter cut in half goes, too."""
     cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("repeats.n_spans") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("repeats.kept").cast("string")))
-    cut = cut.withColumn("text", F.regexp_replace(text, "�", "")).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.drop("repeats")
+    untouched = F.col("repeats.n_spans") == 0
+    text = F.when(untouched, F.col("text")).otherwise(repeats.whole_letters(F.when(~untouched, F.col("repeats.kept"))))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("repeats")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.config import shared_dir
@@ -242,3 +242,12 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     removed = F.pandas_udf(_remove, "kept binary, n_spans long")("body", F.col("ranges.start"), F.col("ranges.stop"))
     result = F.struct(F.col("removed.kept"), F.length("body").cast("long").alias("n_bytes"), F.col("removed.n_spans"))
     return marked.select("row", "body", removed.alias("removed")).select("row.*", result.alias("repeats"))
+
+
+def _decode(bodies: pd.Series) -> pd.Series:
+    return pd.Series([None if body is None else body.decode(errors="ignore") for body in bodies], dtype=object)
+
+
+def whole_letters(body: Column) -> Column:
+    """UTF-8 bytes as text, without the bytes of letters that a cut left incomplete."""
+    return F.pandas_udf(_decode, "string")(body)

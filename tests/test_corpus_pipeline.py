@@ -22,3 +22,16 @@ def test_different_texts_stay_whatever_their_ids(spark, scratch):
     expected = [(None, texts[0]), (9, texts[1]), (None, texts[2]), *zip(ids[3:], texts[3:])]
     assert kept.columns == ["doc_id", "text"]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_only_letters_cut_in_half_go(spark, scratch):
+    # made up for the test: texts that hold the replacement character themselves
+    passage = "é" + _words(20, 150) + "é"
+    other = passage[1:-1].join("èê")  # the last letters share their first byte
+    texts = ["lone \ufffd mark", f"a\ufffd {passage} \ufffdb", f"c {other} d", None]
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), scratch)
+    found = {row.doc_id: (row.text, row.n_chars) for row in kept.collect()}
+    assert found[0] == (texts[0], len(texts[0]))
+    assert found[1] == ("a\ufffd é \ufffdb", 7)
+    assert found[2] == ("c è d", 5)
+    assert found[3] == (None, None)
