@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanevault.llm import compression_quality, mixing, quality_rules, repeats, simhash, token_files, trie_bpe, url_filter, vector_graph, warc
+from lanevault.llm import compression_quality, mixing, quality_rules, repeats, resampling, simhash, token_files, trie_bpe, url_filter, vector_graph, warc
 from lanevault.sources.tables import read_table
 
 #: The crawl policy: rule and verdict.
@@ -100,6 +100,12 @@ def mix_domains(spark: SparkSession, root: str) -> DataFrame:
     return rates.select("doc_id", F.col("tokens").cast("long").alias("n_words"), *chances, "rate")
 
 
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The quarter of all documents drawn to resemble the benchmark's texts."""
+    drawn = resampling.draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, out of all others."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vec"))
