@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanevault.llm import compression_quality, mixing, quality_rules, repeats, resampling, simhash, token_files, trie_bpe, url_filter, vector_graph, warc
+from lanevault.llm import compression_quality, mixing, quality_rules, repeats, resampling, simhash, token_files, trie_bpe, url_filter, vector_graph, warc, word_passages
 from lanevault.sources.tables import read_table
 
 #: The crawl policy: rule and verdict.
@@ -106,6 +106,12 @@ def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def keep_first_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one, or its own beginning, holds."""
+    kept = word_passages.keep_first_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, out of all others."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vec"))
