@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanevault.functions.text import drop_ascii_digits
 from lanevault.operators.headers import with_header_fields
-from lanevault.sources import versioned
+from lanevault.sources import bucketed
 from lanevault.sources.heads import first_line
 from lanevault.sources.listing import LISTING_COLUMNS
 from lanevault.sources.machine_types import MachineTypes
@@ -49,26 +49,27 @@ def listing_current_state(observations: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_rows(kept: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return (batch if kept is None else kept.unionByName(batch)).distinct()
+
+
 def ingest_listing(batch: DataFrame, state_root: str) -> DataFrame:
     """Merge one batch of listing rows into the state kept under ``state_root``.
 
     Invalid rows are added to ``quarantine`` with their reason; valid rows to
-    ``observations`` (distinct rows); ``current`` is rebuilt from them. Returns
-    the new current-state table.
+    ``observations`` (distinct rows); ``current`` holds one row per path. All three
+    are bucketed by path, and only the buckets that the batch touches are
+    rewritten. Returns the whole current-state table.
     """
     spark = batch.sparkSession
     checked = listing_problems(batch)
-    bad = checked.where(F.col("reason").isNotNull())
+    bucketed.merge(checked.where(F.col("reason").isNotNull()), f"{state_root}/quarantine", "path", _distinct_rows)
     good = checked.where(F.col("reason").isNull()).select(*LISTING_COLUMNS)
-    prev_bad = versioned.read_latest(spark, f"{state_root}/quarantine")
-    if prev_bad is not None:
-        bad = prev_bad.unionByName(bad)
-    versioned.commit(bad.distinct(), f"{state_root}/quarantine")
-    prev = versioned.read_latest(spark, f"{state_root}/observations")
-    if prev is not None:
-        good = prev.unionByName(good)
-    observations = versioned.commit(good.distinct(), f"{state_root}/observations")
-    return versioned.commit(listing_current_state(observations), f"{state_root}/current")
+    touched = bucketed.merge(good, f"{state_root}/observations", "path", _distinct_rows)
+    if touched is not None:
+        bucketed.merge(touched, f"{state_root}/current", "path", lambda _, observations: listing_current_state(observations))
+    current = bucketed.read(spark, f"{state_root}/current")
+    return listing_current_state(good) if current is None else current
 
 
 # ---------------------------------------------------------------- headers
@@ -114,25 +115,22 @@ def header_table_upsert(batch: DataFrame, machine_types: MachineTypes, state_roo
 
     Per path the capture with the greatest ``captured_at`` wins (ties: the
     smallest head bytes, nulls last); a capture that does not win keeps the
-    current row, so only new winners are decoded. Returns the new table.
+    current row, so only new winners are decoded. Only the table's buckets that
+    the batch touches are rewritten. Returns the new table.
     """
-    spark = batch.sparkSession
-    new = batch.select("path", "captured_at", "head_gz").withColumn("__new", F.lit(True))
-    prev = versioned.read_latest(spark, state_root)
-    cands = new
-    if prev is not None:
-        cands = prev.select("path", "captured_at", "head_gz").withColumn("__new", F.lit(False)).unionByName(new)
-    best = cands.groupBy("path").agg(F.min(_capture_order().alias("k")).alias("b")).where(F.col("b.is_new"))
-    winners = best.select(
-        "path",
-        F.col("b.head_gz").alias("head_gz"),
-        F.timestamp_micros(-F.col("b.neg_ts")).alias("captured_at"),
-    )
-    fresh = decode_header_rows(winners, machine_types)
-    if prev is None:
-        table = fresh
-    else:
-        table = prev.join(winners.select("path"), "path", "left_anti").unionByName(fresh)
-    out = versioned.commit(table, state_root)
-    return out.select(*HEADER_TABLE_COLUMNS)
-
+    new = batch.select("path", "captured_at", "head_gz")
+
+    def fold(table: DataFrame | None, captures: DataFrame) -> DataFrame:
+        candidates = captures.withColumn("__new", F.lit(True))
+        if table is not None:
+            candidates = table.select("path", "captured_at", "head_gz").withColumn("__new", F.lit(False)).unionByName(candidates)
+        best = candidates.groupBy("path").agg(F.min(_capture_order().alias("k")).alias("b")).where(F.col("b.is_new"))
+        captured_at = F.timestamp_micros(-F.col("b.neg_ts")).alias("captured_at")
+        winners = best.select("path", F.col("b.head_gz").alias("head_gz"), captured_at)
+        fresh = decode_header_rows(winners, machine_types)
+        return fresh if table is None else table.join(winners.select("path"), "path", "left_anti").unionByName(fresh)
+
+    bucketed.merge(new, state_root, "path", fold)
+    table = bucketed.read(batch.sparkSession, state_root)
+    table = decode_header_rows(new, machine_types) if table is None else table
+    return table.select(*HEADER_TABLE_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanevault.plans.archive import copy_tasks
+from lanevault.plans.folders import copy_tasks
 from lanevault.sources.files import HEAD_BYTES, local_path, read_heads, stat_paths
 from lanevault.sources.heads import read_first_lines
 

@@ -56,15 +56,21 @@ def read_first_lines(spark: SparkSession, root: str) -> DataFrame:
     return _read_first_lines(_estate(spark, root).heads.select("path", "head_gz", "captured_at"))
 
 
-def ingest_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the listing into a current-state table (one row per path), quarantining invalid rows."""
-    return state.ingest_listing(_estate(spark, root).fs, job_dir(spark, "listing_state", fresh=True))
+def ingest_listing(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    """Merge the listing into a current-state table (one row per path), quarantining invalid rows.
 
+    ``kept`` is the folder of an earlier run's state to go on from; without it the state starts empty.
+    """
+    return state.ingest_listing(_estate(spark, root).fs, kept or job_dir(spark, "listing_state", fresh=True))
 
-def header_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge head captures into a header table keyed by path; later captures win."""
+
+def header_table_upsert(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    """Merge head captures into a header table keyed by path; later captures win.
+
+    ``kept`` is the folder of an earlier run's table to go on from; without it the table starts empty.
+    """
     e = _estate(spark, root)
-    return state.header_table_upsert(e.heads, e.machine_types, job_dir(spark, "header_table", fresh=True))
+    return state.header_table_upsert(e.heads, e.machine_types, kept or job_dir(spark, "header_table", fresh=True))
 
 
 # ----------------------------------------------------------------- parsing

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from lanevault.plans.archive import _copy_with_md5, copy_tasks, publish_folder
+from lanevault.plans.folders import copy_tasks, copy_with_md5, publish_folder
 from lanevault.sources.files import local_path, md5_of_file
 
 RESTORED = "archive_path string, restored boolean, reason string, files long, total_bytes long, unverified long"
@@ -52,7 +52,7 @@ def restore_folder(folder: str, target: str) -> tuple[str | None, int, int, int]
     staging = os.path.join(os.path.dirname(target), f".{os.path.basename(target)}.{uuid.uuid4().hex}")
     os.mkdir(staging)
     try:
-        copied = {name: _copy_with_md5(os.path.join(folder, name), os.path.join(staging, name)) for name in names - {manifest}}
+        copied = {name: copy_with_md5(os.path.join(folder, name), os.path.join(staging, name)) for name in names - {manifest}}
         own = {manifest: md5_of_file(os.path.join(folder, manifest))}
         if any((copied | own)[name][0] != digest for name, digest in listed):
             return "checksum_mismatch", 0, 0, 0

@@ -152,14 +152,14 @@ def test_crawl_sees_every_entry(setup, spark):
 def test_copying_removes_leftovers_of_its_own_run_only(spark, tmp_path):
     import pandas as pd
 
-    from lanevault.plans.archive import copy_folder, write_archive
+    from lanevault.plans.folders import write_archive
 
     storage = str(tmp_path)
     src = f"{storage}/seq/run/x_R1_001.fastq.gz"
     os.makedirs(os.path.dirname(src))
     with open(src, "wb") as fh:
         fh.write(b"data")
-    os.makedirs(f"{storage}/archive/.run_L001.staging-r1-dead")  # left by a lost attempt of this run
+    os.makedirs(f"{storage}/archive/.run_L001.staging-r1")  # left by a lost attempt of this run
     os.makedirs(f"{storage}/archive/.run_L001.staging-other-x")  # someone else's
     rows = pd.DataFrame(
         [(1, "/archive/run_L001", 0, "fastq", "/seq/run/x_R1_001.fastq.gz", "x_R1_001.fastq.gz", "/archive/run_L001/x_R1_001.fastq.gz", True)],
@@ -169,8 +169,8 @@ def test_copying_removes_leftovers_of_its_own_run_only(spark, tmp_path):
     out = write_archive(spark.createDataFrame(rows), names, storage, f"{storage}/copies", run_id="r1")
     assert out.where("published").count() == 1
     assert sorted(os.listdir(f"{storage}/archive")) == [".run_L001.staging-other-x", "run_L001"]
-    again = copy_folder(rows, storage, "run_L001.md5", run_id="r1")
-    assert again["published"].all()  # a retry that finds its own finished folder succeeds
+    again = write_archive(spark.createDataFrame(rows), names, storage, f"{storage}/again", run_id="r1")
+    assert again.where("published").count() == 1  # a retry that finds its own finished folder succeeds
     assert open(f"{storage}/archive/run_L001/run_L001.md5").read() == "x_R1_001.fastq.gz\t8d777f385d3dfec8815d20f7496026dc\n"
 
 

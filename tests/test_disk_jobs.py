@@ -6,6 +6,8 @@ import datetime as dt
 import gzip
 import hashlib
 import os
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
@@ -13,9 +15,9 @@ import pytest
 from lanevault.operators.copylog import archive_throughput, request_latency
 from lanevault.operators.estate import reclaimable_space
 from lanevault.operators.samples import parse_sheet, read_sheets, sample_table, sheets_without_samples
-from lanevault.plans.archive import copy_folder, copy_tasks, write_archive
 from lanevault.plans.crawl import crawl_storage
 from lanevault.plans.disk import archive_from_disk
+from lanevault.plans.folders import JOURNAL, copy_tasks, open_claims, settle_folder, stage_file, staging_folder, write_archive
 from lanevault.plans.restore import restore_archives
 from lanevault.sources.machine_types import MachineTypes, load_machine_types, load_machine_types_file, parse_machine_type_file
 
@@ -83,17 +85,77 @@ def test_many_tasks_copy_many_folders(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/archive")) == sorted(str(n) for n in range(60))
 
 
+def test_files_of_a_lane_are_copied_by_as_many_tasks(spark, scratch):
+    put(scratch, "/source", b"reads")
+    names = ["R1.gz", "R2.gz", "I1.gz", "I2.gz"]
+    rows = pd.concat([plan_rows(["/archive/a"]).assign(ordinal=n, dest_name=name) for n, name in enumerate(names)])
+    lost = plan_rows(["/archive/b"]).assign(src_path="/nowhere")
+    plan = spark.createDataFrame(pd.concat([rows, plan_rows(["/archive/b"]).assign(ordinal=1, dest_name="b.gz"), lost]))
+    manifests = spark.createDataFrame([("/archive/a", "m.md5"), ("/archive/b", "m.md5")], "archive_path string, manifest_name string")
+    copies = write_archive(plan, manifests, scratch, f"{scratch}/out")
+    staged = spark.read.parquet(f"{scratch}/out_staged").where("archive_path = '/archive/a'")
+    assert staged.select("task").distinct().count() == 4
+    assert os.listdir(f"{scratch}/archive") == ["a"]  # the folder with a lost file leaves nothing
+    assert sorted(os.listdir(f"{scratch}/archive/a")) == sorted([*names, "m.md5"])
+    assert {(r.dest_name, r.published) for r in copies.collect()} == {*((name, True) for name in names), ("a.gz", False), ("b.gz", False)}
+    assert all(r.copy_error for r in copies.where("NOT published").collect())
+    assert open_claims(spark, f"{scratch}/out_journal").isEmpty()
+
+
+def commit(rows: pd.DataFrame, root: str, run_id: str = "run") -> str | None:
+    """Both phases for one folder, in this process."""
+    final = root + rows["archive_path"].iloc[0]
+    staged = [stage_file(root + r.src_path, staging_folder(final, run_id), r.dest_name, r.read_only) for r in rows.itertuples()]
+    return settle_folder(rows.assign(md5=[md5 for md5, _ in staged], copy_error=None), final, run_id, "m.md5", False)
+
+
 def test_second_attempt_keeps_the_folder_and_foreign_ones_are_refused(scratch):
     put(scratch, "/source", b"reads")
     rows = plan_rows(["/archive/a"])
-    assert copy_folder(rows, scratch, "m.md5", "run").published.all()
-    assert copy_folder(rows, scratch, "m.md5", "run").published.all()
+    assert commit(rows, scratch) is None
+    assert commit(rows, scratch) is None
     os.makedirs(f"{scratch}/archive/empty")
-    assert not copy_folder(plan_rows(["/archive/empty"]), scratch, "m.md5", "run").published.any()
+    assert commit(plan_rows(["/archive/empty"]), scratch).startswith("FileExistsError")
     assert os.listdir(f"{scratch}/archive/empty") == []
     assert sorted(os.listdir(f"{scratch}/archive")) == ["a", "empty"]
 
 
+DIES = """
+import os, sys, pandas as pd
+from lanevault.plans import folders
+def die(*names):
+    os._exit(9)
+def claim(staging, final):
+    os.rename = die  # the process ends after it made the empty folder
+    return publish(staging, final)
+publish, folders.publish_folder = folders.publish_folder, claim
+rows = pd.read_json(sys.argv[1]).assign(md5="x", copy_error=None)
+folders.settle_folder(rows, sys.argv[2], "dead", "m.md5", False)
+"""
+
+
+@pytest.mark.parametrize("left", [[], ["a.gz"]])
+def test_next_run_completes_what_a_killed_one_claimed(spark, scratch, left):
+    put(scratch, "/source", b"reads")
+    rows, final = plan_rows(["/archive/a"]), f"{scratch}/archive/a"
+    journal = f"{scratch}/journal"
+    claims = spark.createDataFrame([("dead", "/archive/a", "m.md5", "claimed", dt.datetime(2024, 1, 1))], JOURNAL)
+    claims.write.parquet(journal)
+    stage_file(f"{scratch}/source", staging_folder(final, "dead"), "a.gz", True)
+    rows.to_json(f"{scratch}/rows.json")
+    assert subprocess.run([sys.executable, "-c", DIES, f"{scratch}/rows.json", final], check=False).returncode == 9
+    assert os.listdir(final) == []
+    for name in left:  # a run that completed the folder died in turn
+        put(final, f"/{name}", b"reads")
+    os.makedirs(f"{scratch}/archive/foreign")
+    names = spark.createDataFrame([("/archive/a", "m.md5"), ("/archive/foreign", "m.md5")], "archive_path string, manifest_name string")
+    plan = spark.createDataFrame(plan_rows(["/archive/a", "/archive/foreign"]))
+    copies = {r.archive_path: r.published for r in write_archive(plan, names, scratch, f"{scratch}/out", journal).collect()}
+    assert copies == {"/archive/a": True, "/archive/foreign": False}
+    assert sorted(os.listdir(final)) == ["a.gz", "m.md5"]
+    assert os.listdir(f"{scratch}/archive/foreign") == []
+
+
 def test_restores_only_intact_archives(spark, scratch):
     good = hashlib.md5(b"reads").hexdigest()
     manifests = {

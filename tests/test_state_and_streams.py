@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lanevault.operators import copylog, runs
 from lanevault.operators.components import flowcell_run_components
 from lanevault.operators.state import header_table_upsert, ingest_listing
+from lanevault.plans import jobs
 from lanevault.plans.estate import Estate
+from lanevault.sources import bucketed
 from lanevault.streaming.copies import stream_copy_progress
 from lanevault.streaming.listing import new_r1_files_batch, stream_listing_dedup, stream_new_r1_files
 from tests.compare import rows_of_spark
@@ -59,10 +61,45 @@ def test_listing_quarantine(spark):
     state = fresh()
     current = ingest_listing(batch, state)
     assert [r.path for r in current.collect()] == ["/dir"]
-    quarantine = {r.path: r.reason for r in spark.read.parquet(f"{state}/quarantine/v=1").collect()}
+    quarantine = {r.path: r.reason for r in bucketed.read(spark, f"{state}/quarantine").collect()}
     assert quarantine == {"relative/x": "relative_path", "/neg": "negative_size", "/nosize": "missing_size"}
 
 
+def files_of(folder: str) -> dict[str, float]:
+    return {f"{at}/{name}": os.stat(f"{at}/{name}").st_mtime for at, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+
+def test_a_small_batch_leaves_the_other_buckets_alone(spark, estate):
+    state = fresh()
+    ingest_listing(estate.fs, state)
+    header_table_upsert(estate.heads, estate.machine_types, f"{state}/heads")
+    path = estate.heads.first().path
+    for name, table, batch in (("observations", f"{state}/observations", estate.fs), ("heads", f"{state}/heads", estate.heads)):
+        before, rows = files_of(f"{table}/data"), bucketed.read(spark, table)
+        old = set(rows.inputFiles())
+        one = batch.where(F.col("path") == path)
+        ingest_listing(one, state) if name == "observations" else header_table_upsert(one, estate.machine_types, table)
+        now = set(bucketed.read(spark, table).inputFiles())
+        assert files_of(f"{table}/data").items() >= before.items()  # nothing is written over
+        assert len(old - now) == 1 and len(now - old) == 1  # one bucket has a new file
+        assert same(rows, bucketed.read(spark, table))
+
+
+def test_second_run_goes_on_from_the_first(spark, estate):
+    state, late = fresh(), fresh()
+    estate.fs.where("path LIKE '%R1%'").write.parquet(f"{late}/fs_entries.parquet")
+    jobs.ingest_listing(spark, late, kept=state)
+    assert same(jobs.ingest_listing(spark, estate.root), jobs.ingest_listing(spark, estate.root, kept=state))
+
+
+def test_empty_batches_change_nothing(spark, estate):
+    state = fresh()
+    assert ingest_listing(estate.fs.limit(0), state).isEmpty()
+    assert header_table_upsert(estate.heads.limit(0), estate.machine_types, f"{state}/heads").isEmpty()
+    merged = ingest_listing(estate.fs.limit(50), state)
+    assert same(merged, ingest_listing(estate.fs.limit(0), state))
+
+
 def test_header_table_is_order_free(spark, estate):
     whole = header_table_upsert(estate.heads, estate.machine_types, fresh())
     state = fresh()
