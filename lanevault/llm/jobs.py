@@ -54,14 +54,7 @@ def write_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = Non
 
 def encode_by_trie(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    definition = _definition(tokenizer_dir, "word_bpe_49k.json")
-    encoded = trie_bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), definition)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(trie_bpe.decoded("token_ids", definition), 256).alias("decoded_sha256"),
-    )
+    return trie_bpe.digests(read_table(spark, root, "documents"), _definition(tokenizer_dir, "word_bpe_49k.json"))
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:

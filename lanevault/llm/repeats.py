@@ -34,6 +34,8 @@ GRAM = 100
 BEFORE = LENGTH - GRAM
 #: Different surroundings of one anchor that one task compares.
 CROWDED = 20_000
+#: Texts handled at once.
+TEXTS = 500
 #: Bytes of a text searched for anchors at once.
 STRETCH = (1 << 20) - LENGTH
 
@@ -119,9 +121,16 @@ def shared_stretches(before: list[bytes], after: list[bytes]) -> set[tuple[int,
     return found
 
 
+def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what becomes Python objects at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(first, TEXTS)
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's anchors; those with equal hash and surroundings share a row."""
-    for batch in batches:
+    for batch in _some_rows(batches):
         texts = batch.column(1)
         rows, hashes, around, places = [], [], [], []
         for row in np.flatnonzero(np.asarray(pc.binary_length(texts)) >= LENGTH).tolist():
@@ -140,7 +149,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _some_rows(batches):
         rows, found = [], []
         for row, (text, wanted) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
             rows += [row] * len(wanted)
@@ -220,7 +229,7 @@ def _without(body: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes,
 
 
 def _remove(bodies: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-    rows = [(body, 0) if a is None else _without(body, a, b) for body, a, b in zip(bodies, starts, stops)]
+    rows = [(None, 0) if a is None else _without(body, a, b) for body, a, b in zip(bodies, starts, stops)]
     return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
 
@@ -239,8 +248,9 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     stretches = repeated_stretches(docs.select(doc, body), crowded)
     ranges = stretches.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     marked = docs.select(F.struct(*names).alias("row"), doc, body).join(ranges, "doc", "left")
-    removed = F.pandas_udf(_remove, "kept binary, n_spans long")("body", F.col("ranges.start"), F.col("ranges.stop"))
-    result = F.struct(F.col("removed.kept"), F.length("body").cast("long").alias("n_bytes"), F.col("removed.n_spans"))
+    touched = F.when(F.col("ranges").isNotNull(), F.col("body"))  # the others never leave the JVM
+    removed = F.pandas_udf(_remove, "kept binary, n_spans long")(touched, F.col("ranges.start"), F.col("ranges.stop"))
+    result = F.struct(F.coalesce("removed.kept", "body").alias("kept"), F.length("body").cast("long").alias("n_bytes"), F.col("removed.n_spans"))
     return marked.select("row", "body", removed.alias("removed")).select("row.*", result.alias("repeats"))
 
 

@@ -12,23 +12,24 @@ prefix fits after the encoding of what stands before it.
 from __future__ import annotations
 
 import gc
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanevault.llm.words import Remembered
 
-#: Words inserted into one trie, and parts of text remembered by a worker; both bound memory, not results.
+#: Words inserted into one trie, and parts of text remembered by a task; both bound memory, not results.
 TRIE_WORDS = 20_000
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Texts encoded at once.
 TEXTS = 500
 
@@ -56,7 +57,8 @@ class TrieEncoder:
         self._split = library.pre_tokenizer.pre_tokenize_str
         model = parsed["model"]
         self._suffix = model["end_of_word_suffix"] or ""
-        self._ids: dict[str, int] = model["vocab"]
+        # ids are kept as the bytes of little-endian 32-bit numbers, which are put together much faster than numbers
+        self._ids = {token: number.to_bytes(4, "little") for token, number in model["vocab"].items()}
         self._beginnings = {token[:size] for token in self._ids for size in range(1, len(token) + 1)}
         self._made: dict[str, int] = {}
         self._parts: dict[str, tuple[str, str]] = {}
@@ -65,12 +67,12 @@ class TrieEncoder:
             self._merges[left, right] = rank
             if self._made.setdefault(left + right, rank) == rank:
                 self._parts[left + right] = (left, right)
-        self._special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._special = {token["content"]: token["id"].to_bytes(4, "little") for token in parsed["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        self._known = Remembered[tuple[int, ...]](REMEMBERED)
+        self._known = Remembered[bytes](REMEMBERED)
         self._fits = _Fits(self._border_stays)
-        names = {number: token for token, number in chain(self._ids.items(), self._special.items())}
-        self.tokens = np.array([names.get(n, "") for n in range(max(names) + 1)], dtype=object)
+        names = {int.from_bytes(number, "little"): token for token, number in chain(self._ids.items(), self._special.items())}
+        self.tokens = [names.get(n, "") for n in range(max(names) + 1)]
 
     def _border_stays(self, left: str, right: str) -> bool:
         """Whether merging the letters of both tokens gives these two tokens again.
@@ -91,7 +93,7 @@ class TrieEncoder:
             else:  # of two equal merges the left one comes first
                 before, right = made_right + 1, self._parts[right][0]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The token ids of each distinct word.
 
         Words in ascending order are the leaves of their trie as a depth-first walk
@@ -100,7 +102,7 @@ class TrieEncoder:
         ``firsts`` the first place at which a token could begin that goes on there.
         """
         ids, fits, beginnings, mark = self._ids, self._fits, self._beginnings, self._suffix
-        found: dict[str, tuple[int, ...]] = {}
+        found: dict[str, bytes] = {}
         ends, firsts, before = [""], [0], ""
         for word in sorted(words):
             size = len(word)
@@ -139,10 +141,10 @@ class TrieEncoder:
                 if token:
                     numbers.append(ids[token])
                 at -= len(token) or 1
-            found[word] = tuple(reversed(numbers))
+            found[word] = b"".join(reversed(numbers))
         return found
 
-    def _words(self, part: str) -> Iterator[str | int]:
+    def _words(self, part: str) -> Iterator[str | bytes]:
         """The words of one part of a text, and the ids of special tokens in it."""
         for stretch in self._special_pattern.split(part) if self._special_pattern else [part]:
             if stretch in self._special:
@@ -150,7 +152,7 @@ class TrieEncoder:
             elif stretch:
                 yield from (word for word, _ in self._split(self._normalize(stretch)))
 
-    def _words_of_all(self, parts: list[str]) -> dict[str, list[str | int]]:
+    def _words_of_all(self, parts: list[str]) -> dict[str, list[str | bytes]]:
         """The words of each part. Parts without white space or special tokens are split in one call, joined by spaces."""
         plain, words = [], {}
         for part in parts:
@@ -179,7 +181,7 @@ class TrieEncoder:
                 if len(words) == 1 and isinstance(words[0], str):
                     known[part] = encoded[words[0]]
                 else:
-                    known[part] = tuple(chain.from_iterable((w,) if isinstance(w, int) else encoded[w] for w in words))
+                    known[part] = b"".join([w if isinstance(w, bytes) else encoded[w] for w in words])
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -193,27 +195,23 @@ class TrieEncoder:
             if collecting:
                 gc.enable()
         lookup = self._known.answers.__getitem__
-        return [np.fromiter(chain.from_iterable(map(lookup, parts)), np.int32) for parts in split]
+        return [np.frombuffer(b"".join(map(lookup, parts)), "<i4") for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts joined by single spaces, word ends marked as in the vocabulary."""
-        return " ".join(self.tokens[ids])
-
-
-@cache
-def _encoder(definition: str) -> TrieEncoder:
-    """One encoder for each worker process, so that words learnt in one task serve the next."""
-    return TrieEncoder(definition)
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def encoded(text: str, definition: str) -> Column:
     """The token ids of the column ``text`` as ``array<int>``; a null or empty text gives an empty array."""
 
-    def run(texts: pd.Series) -> pd.Series:
-        whole, found = texts.fillna("").tolist(), []
-        for k in range(0, len(whole), TEXTS):
-            found += _encoder(definition).encode_texts(whole[k : k + TEXTS])
-        return pd.Series(found, dtype=object)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = TrieEncoder(definition)  # one for each task, so that no idle worker holds its memory
+        for texts in batches:
+            whole, found = texts.fillna("").tolist(), []
+            for k in range(0, len(whole), TEXTS):
+                found += encoder.encode_texts(whole[k : k + TEXTS])
+            yield pd.Series(found, dtype=object)
 
     return F.pandas_udf(run, "array<int>")(text)
 
@@ -221,12 +219,42 @@ def encoded(text: str, definition: str) -> Column:
 def decoded(ids: str, definition: str) -> Column:
     """The text that the token ids in the column ``ids`` stand for; null for null."""
 
-    def run(arrays: pd.Series) -> pd.Series:
-        return arrays.map(_encoder(definition).decode, na_action="ignore")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = TrieEncoder(definition)
+        for arrays in batches:
+            yield arrays.map(encoder.decode, na_action="ignore")
 
     return F.pandas_udf(run, "string")(ids)
 
 
+def digests(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every row of ``docs(doc_id, text)``.
+
+    The digests are those of the decimal ids joined by a space and of the text they
+    decode to, so that two corpora can be compared without moving their ids. A
+    null text is empty. Other columns are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TrieEncoder(definition)
+        digits = list(map(str, range(len(encoder.tokens))))
+        for batch in batches:
+            for k in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(k, TEXTS)
+                encoded = encoder.encode_texts([text or "" for text in part.column(1).to_pylist()])
+                joined = (" ".join(map(digits.__getitem__, ids.tolist())) for ids in encoded)
+                columns = {
+                    "doc_id": part.column(0),
+                    "n_tokens": pa.array(map(len, encoded), pa.int64()),
+                    "ids_sha256": pa.array(hashlib.sha256(text.encode()).hexdigest() for text in joined),
+                    "decoded_sha256": pa.array(hashlib.sha256(encoder.decode(ids).encode()).hexdigest() for ids in encoded),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``token_ids array<int>``; a column of that name is replaced, all rows and columns else stay."""
     return docs.withColumn("token_ids", encoded("text", definition))

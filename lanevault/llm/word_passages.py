@@ -95,13 +95,14 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sort_out(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges of repeated surroundings, and the first ones of each kind where a key has several (``kinds``)."""
     recurring = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    found = found.join(recurring, "key").checkpoint()
+    # the hint gives the keys an exchange of their own, without which a join cannot split the rows of a frequent key
+    found = found.join(recurring.hint("rebalance"), "key").checkpoint()
     rest = [c for c in found.columns if c not in ("key", "content", "doc", "start")]
     firsts = found.groupBy("key", "content").agg(F.min(F.struct("doc", "start", *rest)).alias("first")).checkpoint()
     is_first = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("start") == F.col("first.start"))
     copies = found.join(firsts, ["key", "content"]).where(~is_first).select("doc", "start", "stop")
     several = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    return copies, firsts.join(several, "key").select("key", "kinds", "first.*").checkpoint()
+    return copies, firsts.join(several.hint("rebalance"), "key").select("key", "kinds", "first.*").checkpoint()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
