@@ -29,9 +29,9 @@ from lanevault.llm.words import Remembered
 
 #: Words inserted into one trie, and parts of text remembered by a task; both bound memory, not results.
 TRIE_WORDS = 20_000
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Texts encoded at once.
-TEXTS = 500
+TEXTS = 2000
 
 
 class _Fits(dict):
