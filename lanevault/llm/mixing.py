@@ -27,8 +27,9 @@ from lanevault.llm.words import SPACES
 #: Bounds of the classifier: labelled documents it learns from, and telling words it keeps.
 TRAINING_DOCUMENTS = 8000
 VOCABULARY = 2000
-#: A word must be in so many training documents to count.
+#: A word must be in so many training documents to count, and differ so much (chi-squared) between domains.
 MIN_DOCUMENTS = 5
+LEAST_SURPRISE = 20.0
 
 MAX_STEPS = 40
 #: Remaining error per domain, relative to an even share of all wanted tokens.
@@ -44,7 +45,11 @@ def _distinct_words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``words(word, evidence)`` has a word's hash and log-likelihood for each domain; ``prior`` the logs of the domains' shares."""
+    """What each domain's documents look like.
+
+    ``words(word, evidence)`` has a word's hash and, for each domain, the log-odds
+    that a document holds it; ``prior`` the log-likelihood of a document without any of the words.
+    """
 
     domains: tuple[str, ...]
     prior: tuple[float, ...]
@@ -74,9 +79,12 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: Sequence[str]) -> D
     expected = [everywhere * (n / max(total, 1.0)) for n in counts]
     surprise = reduce(Column.__add__, ((F.col(f"n{k}") - e) ** 2 / (e + 1) for k, e in enumerate(expected)))
     # a domain with few documents is taken to use words like the others do
-    evidence = F.array(*[F.log((F.col(f"n{k}") + everywhere / max(total, 1.0)) / (n + 1)) for k, n in enumerate(counts)])
-    telling = words.where(everywhere >= MIN_DOCUMENTS).orderBy(surprise.desc(), "word").limit(VOCABULARY)
-    return DomainModel(tuple(domains), prior, telling.select("word", evidence.alias("evidence")).checkpoint())
+    chances = [F.least((F.col(f"n{k}") + everywhere / max(total, 1.0)) / (n + 1), F.lit(1 - 0.5 / (n + 1))) for k, n in enumerate(counts)]
+    telling = words.where((everywhere >= MIN_DOCUMENTS) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "word").limit(VOCABULARY)
+    evidence = F.array(*[F.log(chance / (1 - chance)) for chance in chances])
+    telling = telling.select("word", evidence.alias("evidence"), *[F.log(1 - chance).alias(f"absent{k}") for k, chance in enumerate(chances)]).checkpoint()
+    absent = telling.agg(*[F.sum(f"absent{k}") for k in range(len(domains))]).first()
+    return DomainModel(tuple(domains), tuple(p + (a or 0.0) for p, a in zip(prior, absent)), telling.select("word", "evidence"))
 
 
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -113,7 +121,6 @@ def fit_rates(members: DataFrame, targets: Sequence[float]) -> DataFrame:
     rounding bounds.
     """
     numbers = range(len(targets))
-    numbers = range(len(targets))
     rounded = members.withColumn("chances", F.transform("chances", lambda chance: F.round(chance, DIGITS)))
     cells = rounded.groupBy("chances").agg(F.sum("tokens").alias("tokens")).withColumn("rate", F.lit(1.0)).checkpoint()
     chance = [F.col("chances")[k] for k in numbers]
@@ -136,16 +143,20 @@ def fit_rates(members: DataFrame, targets: Sequence[float]) -> DataFrame:
     return fitted.withColumn("rate", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0))
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], examples: DataFrame | None = None) -> DataFrame:
     """``(doc_id, tokens, chances, rate)`` per doc_id for the wanted shares of tokens per domain.
 
     The domain with the greatest weight is used about once, and its total sets those
     of the others; the documents of a domain with fewer tokens than its share get rates
     above 1. ``weights`` need not add up to 1. An empty table gives an empty result.
+
+    The classifier learns from the labelled rows of ``examples(doc_id, text)``, by
+    default ``docs``. Where ``docs`` were filtered before, give the unfiltered
+    documents: what is left of a domain that the filter removed says little about it.
     """
     shared_dir(docs.sparkSession)
     domains = list(weights)
-    members = memberships(docs, fit_domains(docs, labels, domains)).checkpoint()
+    members = memberships(docs, fit_domains(docs if examples is None else examples, labels, domains)).checkpoint()
     main = max(domains, key=lambda domain: weights[domain])
     supply = members.agg(F.sum(F.col("tokens") * F.col("chances")[domains.index(main)])).first()[0] or 0.0
     return fit_rates(members, [supply * weights[domain] / weights[main] for domain in domains])

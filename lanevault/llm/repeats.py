@@ -126,6 +126,7 @@ def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, TEXTS):
             yield batch.slice(first, TEXTS)
+    pa.default_memory_pool().release_unused()  # else the idle worker keeps what the largest batch took
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,8 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _some_rows(batches):
         rows, found = [], []
-        for row, (text, wanted) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+        texts = batch.column(1).field("text").cast(pa.binary())
+        for row, (text, wanted) in enumerate(zip(texts.to_pylist(), batch.column(2).to_pylist())):
             rows += [row] * len(wanted)
             found += [(x["anchor"], x["at"], x["alone"], *_surroundings(text, x["at"])) for x in wanted]
         kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary())
@@ -184,10 +186,18 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict(found)
 
 
+def _body(text: str) -> Column:
+    return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+
+
 def repeated_stretches(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """``(doc, start, stop)``: byte ranges that together cover all repeated windows of ``texts(doc, body)``."""
+    """``(doc, start, stop)``: byte ranges that together cover all repeated windows of ``texts(doc, row)``.
+
+    ``row`` is a struct with the field ``text``. It is shuffled whole, so that the caller can join
+    the result to the same rows without another shuffle of the texts.
+    """
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    found = texts.mapInArrow(_find_anchors, f"{doc}, anchor long, around long, places array<int>")
+    found = texts.select("doc", _body("row.text").alias("body")).mapInArrow(_find_anchors, f"{doc}, anchor long, around long, places array<int>")
     size = F.sum(F.size("places")).alias("n")
     recurring = found.groupBy("anchor").agg(size).where("n > 1").select("anchor")
     found = found.join(recurring, "anchor").checkpoint()
@@ -204,7 +214,7 @@ def repeated_stretches(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     def surroundings(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("at", "anchor", "alone")).alias("wanted"))
         cut = f"{doc}, anchor long, at int, alone boolean, before binary, after binary"
-        return texts.join(wanted, "doc").select("doc", "body", "wanted").mapInArrow(_cut_surroundings, cut)
+        return texts.join(wanted, "doc").select("doc", "row", "wanted").mapInArrow(_cut_surroundings, cut)
 
     few = surroundings(samples.where(F.col("kinds") <= crowded)).repartition("anchor").sortWithinPartitions("anchor")
     stretches = whole.union(few.mapInArrow(_compare_surroundings, f"{doc}, start long, stop long"))
@@ -244,14 +254,14 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     shared_dir(docs.sparkSession)
     names = [f"`{c}`" for c in docs.columns if c.lower() != "repeats"]
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    body = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body")
-    stretches = repeated_stretches(docs.select(doc, body), crowded)
-    ranges = stretches.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    marked = docs.select(F.struct(*names).alias("row"), doc, body).join(ranges, "doc", "left")
-    touched = F.when(F.col("ranges").isNotNull(), F.col("body"))  # the others never leave the JVM
+    texts = docs.select(doc, F.struct(*names).alias("row"))
+    ranges = repeated_stretches(texts, crowded).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    marked = texts.join(ranges, "doc", "left")
+    body = _body("row.text")
+    touched = F.when(F.col("ranges").isNotNull(), body)  # the others never leave the JVM
     removed = F.pandas_udf(_remove, "kept binary, n_spans long")(touched, F.col("ranges.start"), F.col("ranges.stop"))
-    result = F.struct(F.coalesce("removed.kept", "body").alias("kept"), F.length("body").cast("long").alias("n_bytes"), F.col("removed.n_spans"))
-    return marked.select("row", "body", removed.alias("removed")).select("row.*", result.alias("repeats"))
+    result = F.struct(F.coalesce("removed.kept", body).alias("kept"), F.length(body).cast("long").alias("n_bytes"), F.col("removed.n_spans"))
+    return marked.select("row", removed.alias("removed")).select("row.*", result.alias("repeats"))
 
 
 def _decode(bodies: pd.Series) -> pd.Series:
