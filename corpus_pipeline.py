@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanevault.llm import mixing, quality_rules, repeats, simhash, storage, trie_bpe
-from lanevault.llm.jobs import DOMAIN_WEIGHTS, label_domains
+from lanevault.llm.jobs import label_domains
 from lanevault.sources.tables import read_table
 
+#: Wanted shares of the tokens. Poor text has none: the quality rules have removed it.
+DOMAIN_WEIGHTS = {"good": 0.995, "toxic": 0.005}
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are usual for their language and source."""
@@ -37,8 +40,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents used as often as the wanted shares of good, poor and toxic text ask."""
-    rates = mixing.mixing_rates(docs, label_domains(read_table(spark, root, "labels")), DOMAIN_WEIGHTS)
+    """Documents used as often as the wanted shares of good and toxic text ask."""
+    labels = label_domains(read_table(spark, root, "labels"))
+    rates = mixing.mixing_rates(docs, labels, DOMAIN_WEIGHTS, examples=read_table(spark, root, "documents"))
     return mixing.apply_rates(docs, rates)
 
 

@@ -240,8 +240,8 @@ def unarchived_lanes(
     return r1.join(dirs, "archive_path", "left_anti").select("path", "run_name", "lane", "archive_path")
 
 
-def archive_copy_mismatches(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
-    """Archived files whose source under ``/seq/`` is missing or has another size."""
+def archived_sources(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """Every archived file but manifests with its source under ``/seq/``: ``archive_file, source_path, archive_bytes, source_bytes``."""
     files = listing.where(~F.col("is_dir"))
     pattern = "^/archive/([^/]*_L([0-9]{3}))/([^/]+)\\z"
     copies = files.where(F.col("path").rlike(pattern)).select(
@@ -262,13 +262,15 @@ def archive_copy_mismatches(listing: DataFrame, machine_types: MachineTypes) ->
     laneless = src.select(F.col("run_name").alias("r"), F.col("file_name").alias("x_laneless"), F.col("s").alias("s2"))
     out = copies.join(laned, ["r", "x"], "left").join(laneless, ["r", "x_laneless"], "left")
     source = F.coalesce("s1", "s2")
-    out = out.withColumn("source_path", source["path"]).withColumn("source_bytes", source["size_bytes"])
+    return out.select("archive_file", source["path"].alias("source_path"), "archive_bytes", source["size_bytes"].alias("source_bytes"))
+
+
+def archive_copy_mismatches(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """Archived files whose source under ``/seq/`` is missing or has another size."""
     problem = F.when(F.col("source_path").isNull(), F.lit("no_source")).when(
         ~F.col("archive_bytes").eqNullSafe(F.col("source_bytes")), F.lit("size_differs")
     )
-    return out.select("archive_file", "source_path", "archive_bytes", "source_bytes", problem.alias("problem")).where(
-        F.col("problem").isNotNull()
-    )
+    return archived_sources(listing, machine_types).withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def sample_sheet_presence(listing: DataFrame, small_files: DataFrame, machine_types: MachineTypes) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanevault.config import DEFAULT_HAS_INDEX, DEFAULT_MIN_FILE_SIZE, DEFAULT_ALLOW_CHECK_FAILURES
 from lanevault.functions.text import base_name, parent_path
+from lanevault.operators.names import with_name_fields
 
 R1_ANCHOR_PATTERN = "(?s)R1_001.fastq"
 
@@ -72,16 +73,16 @@ def expand_read_sets(requests: DataFrame, headers: DataFrame) -> DataFrame:
 MEMBER_COLUMNS = ["request_id", "ordinal", "role", "path", "expand_error"]
 
 
-def candidate_member_paths(requests: DataFrame) -> DataFrame:
-    """Every path any member of a request can have, known before R1's header is read.
+def possible_members(r1_path: str) -> Column:
+    """Every path a member of the set of ``r1_path`` can have, known before R1's header is read.
 
     A laned companion either rewrites the ``R1`` of the name's fixed ending,
     whatever the lane, or collapses onto R1 itself; a laneless companion
     replaces every ``R1``. So R1 plus these rewrites covers all members, and
     the heads of a request's files can be decoded in one pass.
     """
-    name = base_name("r1_path")
-    folder = parent_path("r1_path")
+    name = base_name(r1_path)
+    folder = parent_path(r1_path)
     roles = F.array(*[F.lit(r) for r in ("R2", "I1", "I2")])
     rewritten = F.transform(
         roles,
@@ -90,7 +91,12 @@ def candidate_member_paths(requests: DataFrame) -> DataFrame:
             F.concat(folder, F.lit("/"), F.regexp_replace(name, "(?s)_R1(_001.fastq.gz)\\z", F.concat(F.lit("_"), role, F.lit("$1")))),
         ).otherwise(F.concat(folder, F.lit("/"), F.replace(name, F.lit("R1"), role))),
     )
-    paths = requests.select(F.array_union(F.array(F.col("r1_path")), rewritten).alias("__c"))
+    return F.array_union(F.array(F.col(r1_path)), rewritten)
+
+
+def candidate_member_paths(requests: DataFrame) -> DataFrame:
+    """The distinct ``path`` of all files that ``requests`` can ask for."""
+    paths = requests.select(possible_members("r1_path").alias("__c"))
     return paths.select(F.explode("__c").alias("path")).where(F.col("path").isNotNull()).distinct()
 
 
@@ -127,15 +133,13 @@ def missing_sample_sheets(requests: DataFrame, file_paths: DataFrame) -> DataFra
     return requests.join(sheets, "sample_sheet_path", "left_anti").select("request_id", "sample_sheet_path")
 
 
-def unresolved_companions(members: DataFrame, headers: DataFrame, name_fields: DataFrame) -> DataFrame:
-    """Requests with a companion that collapsed onto the R1 path."""
+def unresolved_companions(members: DataFrame, headers: DataFrame) -> DataFrame:
+    """Requests with a companion that collapsed onto the R1 path; the requested name counts, listed or not."""
     m = expanded_members(members)
     hit = m.where((F.col("ordinal") > 0) & (F.col("path") == F.col("r1_path"))).select("request_id", "r1_path").distinct()
     lanes = headers.select(F.col("path").alias("r1_path"), F.col("lane").alias("header_lane"))
-    names = name_fields.select(F.col("path").alias("r1_path"), "name_lane")
-    return hit.join(lanes, "r1_path", "left").join(names, "r1_path", "left").select(
-        "request_id", "r1_path", "header_lane", "name_lane"
-    )
+    named = with_name_fields(hit, "r1_path").select("request_id", "r1_path", "name_lane")
+    return named.join(lanes, "r1_path", "left").select("request_id", "r1_path", "header_lane", "name_lane")
 
 
 def member_facts(

@@ -87,15 +87,19 @@ class Estate:
         machine_types: DataFrame | None = None,
         requests: DataFrame | None = None,
         claimed_paths: DataFrame | None = None,
+        fs_entries: DataFrame | None = None,
+        fastq_heads: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self._machine_types_df = machine_types
         self._requests_df = requests
         self._claimed_paths = claimed_paths
+        self._given = {"fs_entries": fs_entries, "fastq_heads": fastq_heads}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        given = self._given.get(name)
+        return read_table(self.spark, self.root, name) if given is None else given
 
     # -- raw tables -----------------------------------------------------------
 
@@ -282,8 +286,7 @@ class Estate:
 
     @cached_property
     def unresolved(self) -> DataFrame:
-        r1_names = classify_fastq_names(self.request_fs)
-        return unresolved_companions(self.members, self.r1_headers, r1_names)
+        return unresolved_companions(self.members, self.r1_headers)
 
     @cached_property
     def sheets_missing(self) -> DataFrame:

@@ -37,6 +37,7 @@ from lanevault.streaming import verdicts as stream_verdicts
 from lanevault.streaming.sources import read_table_stream
 from lanevault.sources.heads import read_first_lines as _read_first_lines
 from lanevault.sources.machine_types import load_machine_types as _load_machine_types
+from lanevault.sources.tables import read_table, table_path
 
 
 def _estate(spark: SparkSession, root: str) -> Estate:
@@ -212,20 +213,32 @@ def effective_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine malformed requests to a table and return the problem rows."""
-    e = _estate(spark, root)
-    valid, quarantine = request_ops.validate_requests(e.requests)
-    target = job_dir(spark, "request_quarantine", fresh=True)
-    quarantine.write.parquet(target)
-    return spark.read.parquet(target).select("request_id", "problem")
+    """Quarantine malformed requests to a table and return the problem rows.
+
+    The others are saved beside it (see ``save_checked_requests``), where the gate can take them from.
+    """
+    tables = job_dir(spark, "checked_requests", fresh=True)
+    return save_checked_requests(_estate(spark, root).requests, tables).select("request_id", "problem")
+
+
+def save_checked_requests(requests: DataFrame, tables: str) -> DataFrame:
+    """Write ``archive_requests.parquet``, the valid requests, and ``quarantine.parquet`` to ``tables``; return the latter."""
+    valid, quarantine = request_ops.validate_requests(requests)
+    valid.write.parquet(table_path(tables, "archive_requests"))
+    quarantine.write.parquet(table_path(tables, "quarantine"))
+    return read_table(requests.sparkSession, tables, "quarantine")
 
 
-def derive_requests_from_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Append default requests for unrequested R1 files to a request queue and return them."""
+def derive_requests_from_listing(spark: SparkSession, root: str, queue: str | None = None) -> DataFrame:
+    """Append default requests for unrequested R1 files to a request queue and return the queue.
+
+    ``queue`` is the table to append to; R1 files that it holds are left out. Without it a new one is begun.
+    """
     e = _estate(spark, root)
     new = request_ops.derive_requests_from_listing(e.listing, e.requests, e.machine_types)
-    queue = job_dir(spark, "request_queue", fresh=True)
-    request_ops.append_to_queue(new, None).write.mode("append").parquet(queue)
+    queued = spark.read.parquet(queue) if queue else None
+    queue = queue or job_dir(spark, "request_queue", fresh=True)
+    request_ops.append_to_queue(new, queued).write.mode("append").parquet(queue)
     return spark.read.parquet(queue)
 
 
@@ -420,12 +433,6 @@ def verify_archive_manifests(spark: SparkSession, root: str) -> DataFrame:
     return checksums.verify_archive_manifests(_estate(spark, root).small_files)
 
 
-def stream_copy_progress_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Batch form of the live copy state (what the stream converges to)."""
-    return copylog.copy_progress(_estate(spark, root).copy_events)
-
-
-
 # ----------------------------------------------------------------- manifests and streams
 
 
@@ -462,10 +469,10 @@ def stream_copy_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_request_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming: decide requests as they arrive, re-deciding those waiting for data."""
+    """Streaming: decide requests as they, their files' listing rows and their headers arrive."""
     base = job_dir(spark, "stream_request_verdicts", fresh=True)
-    stream = read_table_stream(spark, root, "archive_requests")
-    return stream_verdicts.stream_request_verdicts(stream, root, f"{base}/out", f"{base}/checkpoint")
+    streams = [read_table_stream(spark, root, name) for name in ("archive_requests", "fs_entries", "fastq_heads")]
+    return stream_verdicts.stream_request_verdicts(*streams, load_machine_types(spark, root), f"{base}/out", f"{base}/checkpoint")
 
 
 def lane_status(spark: SparkSession, root: str) -> DataFrame:

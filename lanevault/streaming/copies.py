@@ -1,11 +1,10 @@
 """Live copy state of every archive folder from the copy workers' event stream.
 
-Each micro-batch keeps the events whose ``event_id`` is new (duplicates in
-the batch and ids stored by earlier batches are dropped), stores them under
-its batch id, then recomputes the state of the folders it touched from all
-stored events. Outputs are partitions keyed by batch id and overwritten on
-replay, so a restart never counts an event twice. The current state of a
-folder is its row from the latest batch that touched it.
+Events are kept in a table bucketed by archive folder, each ``event_id`` once.
+A micro-batch merges its events into the buckets of its own folders and works
+out these folders' state anew. States are partitions keyed by batch id and
+overwritten on replay, so a restart never counts an event twice. The current
+state of a folder is its row from the latest batch that touched it.
 """
 
 from __future__ import annotations
@@ -14,29 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.operators.copylog import copy_progress
+from lanevault.sources import bucketed
 from lanevault.streaming.sources import run_available
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _each_event_once(kept: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return (batch if kept is None else kept.unionByName(batch)).dropDuplicates(["event_id"])
 
 
 def stream_copy_progress(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     spark = stream.sparkSession
-    columns = stream.columns
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["event_id"])
-        try:
-            stored = spark.read.parquet(f"{out_dir}/events").where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
-        except Exception:
-            pass  # first batch: nothing stored yet
-        _write_partition(fresh.select(*columns).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/events")
-        events = spark.read.parquet(f"{out_dir}/events").where(F.col("batch_id") <= batch_id)
-        touched = events.where(F.col("batch_id") == batch_id).select("archive_path").distinct()
-        state = copy_progress(events.join(touched, "archive_path", "left_semi").drop("batch_id"))
-        _write_partition(state.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/state")
+        events = bucketed.merge(batch, f"{out_dir}/events", "archive_path", _each_event_once)
+        if events is None:
+            return
+        state = copy_progress(events.join(batch.select("archive_path").distinct(), "archive_path", "left_semi"))
+        write = state.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        write.partitionBy("batch_id").parquet(f"{out_dir}/state")
 
     q = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)

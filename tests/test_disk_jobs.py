@@ -15,6 +15,7 @@ import pytest
 from lanevault.operators.copylog import archive_throughput, request_latency
 from lanevault.operators.estate import reclaimable_space
 from lanevault.operators.samples import parse_sheet, read_sheets, sample_table, sheets_without_samples
+from lanevault.plans.audit import audit_archives
 from lanevault.plans.crawl import crawl_storage
 from lanevault.plans.disk import archive_from_disk
 from lanevault.plans.folders import JOURNAL, copy_tasks, open_claims, settle_folder, stage_file, staging_folder, write_archive
@@ -156,6 +157,32 @@ def test_next_run_completes_what_a_killed_one_claimed(spark, scratch, left):
     assert os.listdir(f"{scratch}/archive/foreign") == []
 
 
+def test_audit_names_the_damaged_blocks(spark, scratch, types):
+    good = bytes(range(256)) * 40  # 10,240 bytes: ten full blocks of 1,000 and a short one
+    bad = good[:2500] + b"?" + good[2501:7999] + b"!" + good[8000:]
+    archive, names = f"/archive/{RUN}_L003", [f"Undetermined_S0_L003_{role}_001.fastq.gz" for role in ("R1", "R2", "I1")]
+    for name, copy in zip(names, (good, bad, good[:9000])):
+        put(scratch, f"/disk/seq/{RUN}/{name}", good)
+        put(scratch, f"/disk{archive}/{name}", copy)
+    put(scratch, f"/disk{archive}/sheet.csv", b"")
+    digest = hashlib.md5(good).hexdigest()
+    put(scratch, f"/disk{archive}/{RUN}_L003.md5", "".join(f"{name}\t{digest}\n" for name in names).encode())
+    rows = {r["name"]: r for r in audit_archives(types.df, f"{scratch}/disk", f"{scratch}/job", block_bytes=1000).collect()}
+    found = {name: (r.state, r.blocks, r.damaged_blocks) for name, r in rows.items()}
+    assert found == {
+        names[0]: ("intact", 11, None),
+        names[1]: ("checksum_mismatch", 11, [2, 7]),
+        names[2]: ("checksum_mismatch", 9, [9, 10]),
+        "sheet.csv": ("unlisted", 1, None),
+    }
+    assert rows[names[0]].md5 == digest
+    parts = [hashlib.sha256(good[k : k + 1000]).hexdigest() for k in range(0, len(good), 1000)]
+    tree = "".join(parts)
+    for _ in range(3):
+        tree = hashlib.sha256(tree.encode()).hexdigest()
+    assert rows[names[0]].tree_sha256 == tree
+
+
 def test_restores_only_intact_archives(spark, scratch):
     good = hashlib.md5(b"reads").hexdigest()
     manifests = {

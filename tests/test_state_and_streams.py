@@ -17,8 +17,10 @@ from lanevault.plans.estate import Estate
 from lanevault.sources import bucketed
 from lanevault.streaming.copies import stream_copy_progress
 from lanevault.streaming.listing import new_r1_files_batch, stream_listing_dedup, stream_new_r1_files
+from lanevault.streaming.verdicts import stream_request_verdicts
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
+from tests.estate_builder import SCHEMAS, EstateBuilder, at, lane_set
 
 
 @pytest.fixture(scope="module")
@@ -203,12 +205,10 @@ def test_manifests_match_direct_computation(spark, estate):
 
 
 def test_stream_verdicts_never_accept_a_folder_twice(spark, estate):
-    from lanevault.plans import jobs
-    from lanevault.streaming.verdicts import stream_request_verdicts
-
-    stream = stream_of(spark, estate.requests, "archive_requests", 3, key="request_id")
+    requests = stream_of(spark, estate.requests, "archive_requests", 3, key="request_id")
+    others = [stream_of(spark, df, name, 1) for df, name in ((estate.fs, "fs_entries"), (estate.heads, "fastq_heads"))]
     out = fresh()
-    got = stream_request_verdicts(stream, estate.root, f"{out}/o", f"{out}/ck").collect()
+    got = stream_request_verdicts(requests, *others, jobs.load_machine_types(spark, estate.root), f"{out}/o", f"{out}/ck").collect()
     assert len(got) == estate.requests.count()
     accepted = [r.archive_path for r in got if r.accepted]
     assert len(accepted) == len(set(accepted))
@@ -217,3 +217,38 @@ def test_stream_verdicts_never_accept_a_folder_twice(spark, estate):
     for r in got:
         if r.reason != "destination_exists" and batch[r.request_id] != "destination_exists":
             assert r.reason == batch[r.request_id]
+
+
+def test_late_rows_alone_change_a_waiting_verdict(spark):
+    run, out = "240822_M07715_0091_000000000-KQ4TZ", fresh()
+    sheet, builder = f"/seq/{run}/sample_sheet.csv", EstateBuilder()
+    builder.folder(f"/seq/{run}").file(sheet, 0)
+    r2 = ""
+    for lane in (1, 2):
+        paths = lane_set(builder, run, "M07715", "91", "000000000-KQ4TZ", lane)
+        r2 = r2 or paths["R2"]
+        builder.request(paths["R1"], sheet)
+    root = builder.write(spark)
+    tables = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in ("archive_requests", "fs_entries", "fastq_heads")}
+
+    def arrive(name: str, condition: str) -> None:
+        tables[name].where(condition).coalesce(1).write.mode("append").parquet(f"{out}/{name}")
+
+    def verdicts() -> tuple[dict, int]:
+        """Every request's reason, and how many were decided in the last batch."""
+        streams = [spark.readStream.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()]
+        current = stream_request_verdicts(*streams, jobs.load_machine_types(spark, root), f"{out}/o", f"{out}/ck")
+        decided = spark.read.parquet(f"{out}/o/verdicts").groupBy("batch_id").count()
+        return {r.request_id: r.reason for r in current.collect()}, decided.orderBy(F.desc("batch_id")).first()[1]
+
+    arrive("archive_requests", "true")
+    arrive("fs_entries", f"path <> '{r2}'")
+    arrive("fastq_heads", f"path <> '{r2}'")
+    assert verdicts() == ({1: "missing_file", 2: None}, 2)
+    arrive("fs_entries", f"path = '{r2}'")
+    assert verdicts() == ({1: "not_captured", 2: None}, 1)  # the other request is not decided again
+    arrive("fastq_heads", f"path = '{r2}'")
+    assert verdicts() == ({1: None, 2: None}, 1)
+    tables["fs_entries"] = spark.createDataFrame([(f"/archive/{run}_L001", None, True, at(9), at(9), "c")], SCHEMAS["fs_entries"])
+    arrive("fs_entries", "true")  # an accepted request keeps its folder once it is there
+    assert verdicts()[0] == {1: None, 2: None}
