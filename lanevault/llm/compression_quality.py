@@ -39,7 +39,7 @@ class CompressionModel:
 @cache
 def _sizes(good: bytes, bad: bytes) -> Callable[[str], tuple[int, int]]:
     options = {"level": LEVEL, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
-    packers = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), **options) for d in (good, bad)]
+    packers = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d) if d else None, **options) for d in (good, bad)]
     return lambda text: tuple(len(packer.compress(text.encode())) for packer in packers)
 
 
@@ -67,8 +67,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> CompressionModel:
 
     At most ``SAMPLE_TEXTS`` labelled rows of each class are used, chosen by a
     hash of doc_id; only their texts reach the driver. Two thirds train the
-    dictionaries and the rest the curve. Null labels are left out; a class
-    without texts is an error.
+    dictionaries and the rest the curve. Null labels are left out. If a class has
+    no texts, nothing tells good from bad, and all texts get the same score.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
     labelled = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
@@ -78,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     rows = [(row.text, row.quality) for row in sample.limit(2 * SAMPLE_TEXTS).collect()]
     groups = [[text for text, quality in rows if quality == q] for q in (0, 1)]
     if not all(groups):
-        raise ValueError("labelled texts of both classes are needed")
+        return CompressionModel(b"", b"", 0.0, math.log((len(groups[1]) + 1) / (len(groups[0]) + 1)))
     held = [group[::3] for group in groups]
     bad, good = (_dictionary([text for n, text in enumerate(group) if n % 3] or group) for group in groups)
     x = np.array([difference(text, good, bad) for group in held for text in group])

@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from lanevault.llm.words import Remembered
@@ -50,7 +51,7 @@ class _Fits(dict):
 class TrieEncoder:
     """Encodes like the BPE tokenizer of a ``tokenizers`` JSON definition whose words are split at white space."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         parsed = json.loads(definition)
         library = Tokenizer.from_str(definition)
         self._normalize = library.normalizer.normalize_str
@@ -69,7 +70,7 @@ class TrieEncoder:
                 self._parts[left + right] = (left, right)
         self._special = {token["content"]: token["id"].to_bytes(4, "little") for token in parsed["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        self._known = Remembered[bytes](REMEMBERED)
+        self._known = Remembered[bytes](remembered)
         self._fits = _Fits(self._border_stays)
         names = {int.from_bytes(number, "little"): token for token, number in chain(self._ids.items(), self._special.items())}
         self.tokens = [names.get(n, "") for n in range(max(names) + 1)]
@@ -202,20 +203,6 @@ class TrieEncoder:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def encoded(text: str, definition: str) -> Column:
-    """The token ids of the column ``text`` as ``array<int>``; a null or empty text gives an empty array."""
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TrieEncoder(definition)  # one for each task, so that no idle worker holds its memory
-        for texts in batches:
-            whole, found = texts.fillna("").tolist(), []
-            for k in range(0, len(whole), TEXTS):
-                found += encoder.encode_texts(whole[k : k + TEXTS])
-            yield pd.Series(found, dtype=object)
-
-    return F.pandas_udf(run, "array<int>")(text)
-
-
 def decoded(ids: str, definition: str) -> Column:
     """The text that the token ids in the column ``ids`` stand for; null for null."""
 
@@ -255,6 +242,23 @@ def digests(docs: DataFrame, definition: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` with ``token_ids array<int>``; a column of that name is replaced, all rows and columns else stay."""
-    return docs.withColumn("token_ids", encoded("text", definition))
+def encode_documents(docs: DataFrame, definition: str, texts: int = 500, remembered: int = 200_000) -> DataFrame:
+    """``docs`` with ``token_ids array<int>``; a column of that name is replaced, all rows and columns else stay.
+
+    A null or empty text gives an empty array. A worker encodes ``texts`` texts at once and
+    keeps the ids of up to ``remembered`` parts; larger numbers are faster and take more memory.
+    """
+    kept = docs.drop("token_ids")
+    column = next(n for n, name in enumerate(kept.columns) if name.lower() == "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TrieEncoder(definition, remembered)  # one for each task, so that no idle worker holds its memory
+        for batch in batches:
+            for k in range(0, batch.num_rows, texts):
+                part = batch.slice(k, texts)
+                encoded = encoder.encode_texts([text or "" for text in part.column(column).to_pylist()])
+                offsets = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(encoded), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "token_ids"])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))

@@ -12,6 +12,7 @@ as revisits that name it and keep only the HTTP header.
 from __future__ import annotations
 
 import hashlib
+import time
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
@@ -58,6 +59,7 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
         "WARC-Target-URI": None if url is None else "".join(url.splitlines()),
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
         "WARC-Profile": None if refers_to is None else REVISIT_PROFILE,
@@ -91,7 +93,13 @@ def _members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
 
 
 def _parse(lines: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:] if line)
+    fields = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:] if line)
+    return {name: value.strip() for name, _, value in fields}
+
+
+def _agrees(data: bytes, digest: str | None) -> bool:
+    """Whether a stated SHA-1 is right; archives may state none, or use another algorithm."""
+    return digest is None or not digest.lower().startswith("sha1:") or digest[5:].upper() == _digest(data)[5:]
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
@@ -110,13 +118,13 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             if len(data) > stop + len(END):
                 break
         if len(data) != stop + len(END) or data[stop:] != END:
-            raise DamagedArchive(f"record {headers['WARC-Record-ID']} does not have the length it states")
+            raise DamagedArchive(f"record {headers.get('WARC-Record-ID')} does not have the length it states")
         block = bytes(data[start:stop])
-        if _digest(block) != headers["WARC-Block-Digest"]:
-            raise DamagedArchive(f"record {headers['WARC-Record-ID']} does not match its digest")
+        if not _agrees(block, headers.get("WARC-Block-Digest")):
+            raise DamagedArchive(f"record {headers.get('WARC-Record-ID')} does not match its digest")
         http, _, payload = block.partition(END)
-        if headers["WARC-Type"] == "response" and _digest(payload) != headers["WARC-Payload-Digest"]:
-            raise DamagedArchive(f"the payload of record {headers['WARC-Record-ID']} does not match its digest")
+        if headers.get("WARC-Type") == "response" and not _agrees(payload, headers.get("WARC-Payload-Digest")):
+            raise DamagedArchive(f"the payload of record {headers.get('WARC-Record-ID')} does not match its digest")
         yield Record(headers, _parse(http), payload)
 
 

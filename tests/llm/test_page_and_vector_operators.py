@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 
 import numpy as np
@@ -91,6 +92,13 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(record[:-9])))
 
 
+def test_archives_of_other_writers_are_read():
+    # made up for the test: a record without digests, and a header line without a space
+    body = b"WARC/1.0\r\nWARC-Type:response\r\nContent-Length: 21\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhi\r\n\r\n"
+    (record,) = warc.read_records(io.BytesIO(gzip.compress(body)))
+    assert (record.headers["WARC-Type"], record.payload) == ("response", b"hi")
+
+
 def test_rates_meet_targets(spark):
     rows = [(n, 100.0, [0.9, 0.1] if n % 2 else [0.2, 0.8]) for n in range(100)]
     members = spark.createDataFrame(rows, "doc_id long, tokens double, chances array<double>")
