@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each document."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return trie_bpe.encode_documents(docs, file.read()).select("doc_id", "token_ids")
+        return trie_bpe.encode_documents(docs.select("doc_id", "text"), file.read()).select("doc_id", "token_ids")
 
 
 STAGES = [
