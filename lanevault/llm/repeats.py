@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lanevault.config import shared_dir
 from lanevault.llm.suffix_sort import common_bytes, suffix_order
@@ -238,9 +239,15 @@ def _without(body: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes,
     return np.frombuffer(body, np.uint8)[~covered].tobytes(), gaps
 
 
-def _remove(bodies: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-    rows = [(None, 0) if a is None else _without(body, a, b) for body, a, b in zip(bodies, starts, stops)]
-    return pd.DataFrame(rows, columns=["kept", "n_spans"])
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the ranges leave of each text, null if there are none, and the number of gaps."""
+    for batch in _some_rows(batches):
+        found = []
+        for text, ranges in zip(batch.column(0).field("text").cast(pa.binary()), batch.column(1)):
+            bounds = (ranges.values.field(name).to_numpy() for name in ("start", "stop")) if ranges.is_valid else None
+            found.append((None, 0) if bounds is None else _without(text.as_py(), *bounds))
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.binary(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["row", "kept", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
@@ -256,12 +263,11 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     texts = docs.select(doc, F.struct(*names).alias("row"))
     ranges = repeated_stretches(texts, crowded).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    marked = texts.join(ranges, "doc", "left")
+    marked = texts.join(ranges, "doc", "left").select("row", "ranges")
+    schema = StructType([texts.schema["row"], StructField("kept", BinaryType()), StructField("n_spans", LongType())])
     body = _body("row.text")
-    touched = F.when(F.col("ranges").isNotNull(), body)  # the others never leave the JVM
-    removed = F.pandas_udf(_remove, "kept binary, n_spans long")(touched, F.col("ranges.start"), F.col("ranges.stop"))
-    result = F.struct(F.coalesce("removed.kept", body).alias("kept"), F.length(body).cast("long").alias("n_bytes"), F.col("removed.n_spans"))
-    return marked.select("row", removed.alias("removed")).select("row.*", result.alias("repeats"))
+    result = F.struct(F.coalesce("kept", body).alias("kept"), F.length(body).cast("long").alias("n_bytes"), "n_spans")
+    return marked.mapInArrow(_remove, schema).select("row.*", result.alias("repeats"))
 
 
 def _decode(bodies: pd.Series) -> pd.Series:
