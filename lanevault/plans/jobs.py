@@ -278,6 +278,12 @@ def copy_size_drift(spark: SparkSession, root: str) -> DataFrame:
     return copylog.copy_size_drift(e.copy_events, e.listing)
 
 
+def reconcile_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every published or listed archive folder: complete, damaged, lost or unrecorded."""
+    e = _estate(spark, root)
+    return copylog.reconcile_archives(e.copy_events, e.table("job_copies"), e.fs)
+
+
 def archive_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Read files and bytes archived per UTC day by the archive job."""
     return copylog.archive_throughput(_estate(spark, root).table("job_copies"))
@@ -461,6 +467,13 @@ def stream_new_r1_files(spark: SparkSession, root: str) -> DataFrame:
     return stream_listing.stream_new_r1_files(stream, f"{base}/out", f"{base}/checkpoint")
 
 
+def stream_ready_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: when each lane's files and sample sheet were listed at their final sizes."""
+    base = job_dir(spark, "stream_ready_lanes", fresh=True)
+    stream = read_table_stream(spark, root, "fs_entries")
+    return stream_listing.stream_ready_lanes(stream, _estate(spark, root).machine_types, f"{base}/sizes", f"{base}/checkpoint")
+
+
 def stream_copy_progress(spark: SparkSession, root: str) -> DataFrame:
     """Streaming: live copy state of every archive folder from the copy log."""
     base = job_dir(spark, "stream_copy_progress", fresh=True)

@@ -62,3 +62,40 @@ def tree_digests(blocks: DataFrame) -> DataFrame:
         digest = F.when(whole, F.sha2(F.array_join(ordered, ""), 256)).alias("sha256")
         nodes = nodes.groupBy("path", F.floor(F.col("place") / BRANCHES).alias("place")).agg(digest, F.sum("blocks").alias("blocks"))
     return nodes.select("path", "blocks", F.col("sha256").alias("tree_sha256"))
+
+
+def _compare(old: str, new: str, start: int, length: int, block_bytes: int) -> list[int]:
+    """Numbers of the blocks between ``start`` and ``start + length`` in which two files differ; a missing file is empty."""
+    parts = []
+    for path in (old, new):
+        try:
+            with open(path, "rb") as file:
+                file.seek(start)
+                parts.append(file.read(length))
+        except FileNotFoundError:
+            parts.append(b"")
+    one, other = parts
+    blocks = range(0, max(len(one), len(other)), block_bytes)
+    return [(start + at) // block_bytes for at in blocks if one[at : at + block_bytes] != other[at : at + block_bytes]]
+
+
+def differing_blocks(pairs: DataFrame, storage_root: str = "", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``path, bad_blocks, first_bad_block``: where ``path`` differs from ``source_path``, also in length.
+
+    ``pairs`` also holds the sizes ``found_bytes``, null for a missing file, and ``source_bytes``.
+    A file is compared in stretches by many tasks, each of which reads both copies once.
+    """
+    stretch = max(1, CHUNK_BYTES // block_bytes) * block_bytes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                old, new = local_path(storage_root, row.path), local_path(storage_root, row.source_path)
+                found = _compare(old, new, row.stretch * stretch, stretch, block_bytes)
+                yield pd.DataFrame({"path": [row.path], "bad": [len(found)], "first": pd.array([min(found, default=None)], "Int64")})
+
+    last = F.floor(F.greatest(F.coalesce("found_bytes", F.lit(0)), "source_bytes") / stretch)
+    parts = pairs.select("path", "source_path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("stretch"))
+    spread = parts.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)
+    compared = spread.mapInPandas(run, "path string, bad long, first long")
+    return compared.groupBy("path").agg(F.sum("bad").alias("bad_blocks"), F.min("first").alias("first_bad_block"))

@@ -13,12 +13,17 @@ the path's statistics but never re-announces it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.functions.text import base_name
 from lanevault.operators.names import R1_NAME_PATTERN
+from lanevault.operators.runs import locate_runs
+from lanevault.sources import bucketed
 from lanevault.sources.listing import LISTING_COLUMNS
+from lanevault.sources.machine_types import MachineTypes
 from lanevault.streaming.sources import run_available, use_rocksdb_state
 
 
@@ -104,3 +109,58 @@ def new_r1_files_batch(fs_entries: DataFrame) -> DataFrame:
     rows = _r1_rows(fs_entries)
     per = rows.groupBy("path").agg(_first_sighting().alias("first"), F.count("*").alias("sightings"))
     return new_r1_files_table(per)
+
+
+LANE_FILE = r"^(.*/Undetermined_S0_(?:L00[1-8]_)?)(R1|R2|I1|I2)(_001\.fastq\.gz)\z"
+SHEET_FILE = r"/(sample_sheet|SampleSheet)\.csv\z"
+ROLES = ("R1", "R2", "I1", "I2", "sheet")
+
+
+def _sizes(kept: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """When each size of a path was first and last listed."""
+    rows = batch if kept is None else kept.unionByName(batch)
+    return rows.groupBy("run_folder", "path", "size_bytes").agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"))
+
+
+def stream_ready_lanes(stream: DataFrame, machine_types: MachineTypes, out_dir: str, checkpoint: str) -> DataFrame:
+    """Tell for each sequenced lane when its files and sample sheet had their final sizes.
+
+    The sizes seen so far are kept at ``out_dir``, in buckets of run folders, of which a
+    micro-batch rewrites those it has rows for. Late, repeated and replayed
+    rows change nothing that they should not: only the first and last listing of each size count.
+    """
+
+    def process(batch: DataFrame, _: int) -> None:
+        files = batch.where(~F.col("is_dir") & F.col("path").startswith("/seq/") & (F.col("path").rlike(LANE_FILE) | F.col("path").rlike(SHEET_FILE)))
+        located = locate_runs(files, machine_types).where("run_folder IS NOT NULL")
+        seen = located.select("run_folder", "path", "size_bytes", F.col("listed_at").alias("first_listed"), F.col("listed_at").alias("last_listed"))
+        bucketed.merge(_sizes(None, seen), out_dir, "run_folder", _sizes)
+
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_available(query)
+    seen = bucketed.read(stream.sparkSession, out_dir)
+    columns = "run_folder string, path string, size_bytes long, first_listed timestamp, last_listed timestamp"
+    return ready_lanes(stream.sparkSession.createDataFrame([], columns) if seen is None else seen)
+
+
+def ready_lanes(sizes: DataFrame) -> DataFrame:
+    """``r1_path, reads_ready_at, all_ready_at, waiting_for`` from when each size of a file was listed.
+
+    A file settles when its last known size was first listed, and never if that size is unknown.
+    """
+    final = sizes.groupBy("run_folder", "path").agg(F.max(F.struct("last_listed", "size_bytes", "first_listed")).alias("last"))
+    settled = final.select("run_folder", "path", F.when(F.col("last.size_bytes").isNotNull(), F.col("last.first_listed")).alias("settled_at"))
+    beside_run = F.regexp_replace("path", SHEET_FILE, "") == F.col("run_folder")
+    sheets = settled.where(F.col("path").rlike(SHEET_FILE) & beside_run).groupBy("run_folder").agg(F.min("settled_at").alias("sheet"))
+    files = settled.where(F.col("path").rlike(LANE_FILE)).withColumns(
+        {"r1_path": F.regexp_replace("path", LANE_FILE, "$1R1$3"), "role": F.regexp_extract("path", LANE_FILE, 2)}
+    )
+    times = [F.max(F.when(F.col("role") == role, F.col("settled_at"))).alias(role) for role in ROLES[:4]]
+    lanes = files.groupBy("run_folder", "r1_path").agg(F.bool_or(F.col("role") == "R1").alias("listed"), *times).where("listed")
+    lanes = lanes.join(sheets, "run_folder", "left")
+
+    def all_of(*names: str) -> Column:
+        return F.when(reduce(Column.__and__, (F.col(name).isNotNull() for name in names)), F.greatest(*names))
+
+    waiting = F.array_compact(F.array(*[F.when(F.col(role).isNull(), F.lit(role)) for role in ROLES]))
+    return lanes.select("r1_path", all_of("R1", "R2", "sheet").alias("reads_ready_at"), all_of(*ROLES).alias("all_ready_at"), waiting.alias("waiting_for"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("fs_entries", "fastq_heads", "archive_requests", "machine_type_lines", "small_files", "copy_events")
+TABLES = ("fs_entries", "fastq_heads", "archive_requests", "machine_type_lines", "small_files", "copy_events", "job_copies")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -19,6 +19,7 @@ from lanevault.plans.audit import audit_archives
 from lanevault.plans.crawl import crawl_storage
 from lanevault.plans.disk import archive_from_disk
 from lanevault.plans.folders import JOURNAL, copy_tasks, open_claims, settle_folder, stage_file, staging_folder, write_archive
+from lanevault.plans.repair import repair_archives
 from lanevault.plans.restore import restore_archives
 from lanevault.sources.machine_types import MachineTypes, load_machine_types, load_machine_types_file, parse_machine_type_file
 
@@ -183,6 +184,39 @@ def test_audit_names_the_damaged_blocks(spark, scratch, types):
     assert rows[names[0]].tree_sha256 == tree
 
 
+def test_damaged_copies_are_replaced_from_sources(spark, scratch):
+    good, disk = bytes(range(256)) * 100, f"{scratch}/disk"
+    digest, other = hashlib.md5(good).hexdigest(), hashlib.md5(b"reads").hexdigest()
+    for name in ("b", "a"):
+        put(disk, f"/seq/run/{name}.gz", good)
+    put(disk, "/archive/F/intact.gz", b"reads")
+    put(disk, "/archive/F/changed.gz", good[:5000] + b"?" + good[5001:20_000])
+    put(disk, "/archive/F/gone.gz", b"no source has this")
+    lines = [f"intact.gz\t{other}", f"changed.gz\t{digest}", f"missing.gz\t{digest}", f"gone.gz\t{'0' * 32}"]
+    put(disk, "/archive/F/F.md5", "\n".join(lines).encode())
+    put(disk, "/archive/twice/twice.md5", f"x\t{digest}\nx\t{digest}\n".encode())
+    put(disk, "/archive/outside/outside.md5", f"../x\t{digest}\n".encode())
+    put(disk, "/archive/bare/x", b"")
+
+    def run(number: int) -> dict:
+        rows = repair_archives(spark, disk, f"{scratch}/job{number}").collect()
+        return {(r.archive_path[9:], r["name"]): tuple(r)[2:] for r in rows}
+
+    alone = {("twice", None): "bad_manifest", ("outside", None): "bad_manifest", ("bare", None): "no_manifest", ("F", "gone.gz"): "lost", ("F", "intact.gz"): "intact"}
+    expected = {key: (status, None, None, None) for key, status in alone.items()}
+    assert run(1) == expected | {
+        ("F", "changed.gz"): ("repaired", "/seq/run/a.gz", 4, 1),  # one changed block, a short one and two missing ones
+        ("F", "missing.gz"): ("repaired", "/seq/run/a.gz", 7, 0),
+    }
+    for name in ("changed.gz", "missing.gz"):
+        assert open(f"{disk}/archive/F/{name}", "rb").read() == good
+        assert os.stat(f"{disk}/archive/F/{name}").st_mode & 0o777 == 0o444
+    assert open(f"{disk}/archive/F/gone.gz", "rb").read() == b"no source has this"
+    assert sorted(os.listdir(f"{disk}/archive/F")) == ["F.md5", "changed.gz", "gone.gz", "intact.gz", "missing.gz"]
+    intact = ("intact", None, None, None)
+    assert run(2) == expected | {("F", "changed.gz"): intact, ("F", "missing.gz"): intact}
+
+
 def test_restores_only_intact_archives(spark, scratch):
     good = hashlib.md5(b"reads").hexdigest()
     manifests = {

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanevault.sources.disk_changes import DiskChangeSource
+from lanevault.sources.fastq_scan import scan_fastq_files
 from lanevault.sources.fastq_source import FastqHeaderSource
 
 
@@ -20,6 +21,30 @@ def put(path: str, content: bytes) -> str:
     return path
 
 
+def test_scans_find_cut_foreign_and_unpaired_reads(spark, scratch):
+    def reads(*headers: str) -> bytes:
+        return "".join(f"@{header} 1:N:0\nACGT\n+\nFFFF \n" for header in headers).encode()
+
+    whole = reads("M1:7:F:1:a", "M1:7:F:1:b", "M1:7:F:2:c")
+    lane = f"{scratch}/seq/run/Undetermined_S0_L001_%s_001.fastq.gz"
+    put(lane % "R1", gzip.compress(whole[:70]) + gzip.compress(whole[70:]) + b"\0" * 9)
+    put(lane % "R2", gzip.compress(reads("M1:7:F:1:a", "M1:7:F:1:x")[:-1]))
+    put(lane % "I1", gzip.compress(whole)[:-9])
+    put(lane % "I2", gzip.compress(whole[:-4] + b"\n"))
+    bare = f"{scratch}/seq/run/Undetermined_S0_%s_001.fastq.gz"
+    put(bare % "R2", gzip.compress(whole))
+    put(bare % "I1", b"")
+    put(bare % "I2", gzip.compress(whole + b"@\n") + b"garbage")
+    put(f"{scratch}/seq/run/sample_R1.fastq.gz", b"")
+    paths = spark.createDataFrame([(f"/seq/run/{name}",) for name in os.listdir(f"{scratch}/seq/run")], "path string")
+    found = {r.path.split("S0_")[1][:-13]: tuple(r)[1:] for r in scan_fastq_files(paths, scratch).collect()}
+    none = (None, None, None)
+    assert found == {
+        "L001_R1": (None, 3, 1, 0), "L001_R2": (None, 2, 0, 2), "L001_I1": ("unreadable", *none), "L001_I2": ("bad_record", *none),
+        "R2": (None, 3, 1, None), "I1": ("empty_file", *none), "I2": ("unreadable", *none),
+    }
+
+
 @pytest.fixture
 def headers(spark, scratch):
     spark.dataSource.register(FastqHeaderSource)

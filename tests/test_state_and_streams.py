@@ -16,7 +16,7 @@ from lanevault.plans import jobs
 from lanevault.plans.estate import Estate
 from lanevault.sources import bucketed
 from lanevault.streaming.copies import stream_copy_progress
-from lanevault.streaming.listing import new_r1_files_batch, stream_listing_dedup, stream_new_r1_files
+from lanevault.streaming.listing import new_r1_files_batch, stream_listing_dedup, stream_new_r1_files, stream_ready_lanes
 from lanevault.streaming.verdicts import stream_request_verdicts
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -147,6 +147,37 @@ def test_stream_copy_progress(spark, estate):
     assert same(copylog.copy_progress(events), got)
 
 
+def test_lanes_are_ready_once_all_files_settled(spark):
+    run, out = "/seq/240822_M07715_0091_000000000-KQ4TZ", fresh()
+    schema = SCHEMAS["fs_entries"]
+
+    def listed(name: str, size: int | None, hour: int) -> tuple:
+        return (f"{run}/{name}", size, False, at(0), at(hour), "c")
+
+    def lane(role: str, lane: str = "L001_") -> str:
+        return f"Undetermined_S0_{lane}{role}_001.fastq.gz"
+
+    def ready(*rows: tuple) -> dict:
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(f"{out}/rows")
+        stream = spark.readStream.schema(schema).parquet(f"{out}/rows")
+        codes = Estate(spark, data_dir("sf0.001")).machine_types
+        found = stream_ready_lanes(stream, codes, f"{out}/sizes", f"{out}/ck").collect()
+        return {r.r1_path.removeprefix(f"{run}/"): tuple(r)[1:] for r in found}
+
+    def hour(value: int):
+        return at(value).replace(tzinfo=None)
+
+    first = ready(
+        *[listed(lane("R1"), size, h) for size, h in ((5, 1), (9, 3), (9, 4))], listed(lane("R2"), 9, 2), listed("SampleSheet.csv", 0, 5),
+        listed("sample_sheet.csv", 1, 4), listed("deep/sample_sheet.csv", 1, 1), listed(lane("R1", ""), None, 1), listed(lane("R2", "L002_"), 1, 1),
+    )
+    assert first == {lane("R1"): (hour(4), None, ["I1", "I2"]), lane("R1", ""): (None, None, ["R1", "R2", "I1", "I2"])}
+    # late rows: an earlier sighting of the final size, a newer size, and the index reads
+    later = ready(listed(lane("R1"), 9, 2), listed(lane("R2"), 10, 7), listed(lane("R2"), 10, 7), listed(lane("I1"), 1, 8), listed(lane("I2"), 1, 6))
+    assert later[lane("R1")] == (hour(7), hour(8), [])
+    assert later[lane("R1", "")] == first[lane("R1", "")]
+
+
 def test_run_families_match_union_find(spark, estate):
     names = runs.parse_run_names(estate.fs, estate.machine_types).where("parse_error is null").collect()
     parent = {n.name: n.name for n in names}
