@@ -170,6 +170,6 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     copies = rates.select(F.col("doc_id").alias("rated_id"), F.floor(F.col("rate") + chance).cast("int").alias("copies"))
-    chosen = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("rated_id")))
-    names = [f"`{c}`" for c in docs.columns]
-    return chosen.select(F.struct(*names).alias("row"), F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "doc_id")
+    chosen = rows.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("rated_id")))
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -141,9 +141,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     prints = _with_component(marked.groupBy("fingerprint").agg(F.min(row).alias("first")))
     first = prints.groupBy("component").agg(F.min("first").alias("first"))
     first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_sha256").alias("first_sha256"))
-    named = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    named = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "doc_id", digest)
     same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_sha256") == F.col("first_sha256"))
-    return named.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).drop("text_sha256")
+    return named.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select("row.*")
 
 
 def hex_digits(fingerprint: Column) -> Column:
