@@ -23,7 +23,8 @@ DOMAIN_WEIGHTS = {"good": 0.995, "toxic": 0.005}
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are usual for their language and source."""
-    return quality_rules.judge_quality(docs).where("quality.kept").drop("quality")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text", "lang", "source")
+    return quality_rules.judge_quality(rows).where("quality.kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
