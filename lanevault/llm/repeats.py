@@ -221,7 +221,7 @@ def repeated_stretches(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     stretches = whole.union(few.mapInArrow(_compare_surroundings, f"{doc}, start long, stop long"))
     many = samples.where(F.col("kinds") > crowded)
     if not many.isEmpty():
-        windows = surroundings(many).mapInArrow(_hash_windows, f"{doc}, window binary, start long").checkpoint()
+        windows = surroundings(many).mapInArrow(_hash_windows, f"{doc}, window binary, start long")
         place = F.struct("doc", "start")
         twice = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
         repeated = windows.join(twice, "window", "left_semi")
