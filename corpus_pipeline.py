@@ -19,6 +19,8 @@ from lanevault.sources.tables import read_table
 
 #: Wanted shares of the tokens. Poor text has none: the quality rules have removed it.
 DOMAIN_WEIGHTS = {"good": 0.995, "toxic": 0.005}
+#: Bytes of the shortest repeated passage that is cut: about 50 short words.
+PASSAGE = 250
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the long passages that occur more than once; a letter cut in half goes, too."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, length=PASSAGE)
     untouched = F.col("repeats.n_spans") == 0
     text = F.when(untouched, F.col("text")).otherwise(repeats.whole_letters(F.when(~untouched, F.col("repeats.kept"))))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("repeats")

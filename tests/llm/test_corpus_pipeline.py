@@ -43,6 +43,16 @@ def test_only_letters_cut_in_half_go(spark, scratch):
     assert found[3] == (None, None)
 
 
+def test_a_repeated_passage_of_fifty_odd_words_goes(spark, scratch):
+    passage = _words(30, 55)
+    assert 250 <= len(passage) < 400
+    own = [_words(31 + n, 60) for n in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}\n{own[3]}", _words(40, 120)]
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), scratch)
+    found = {row.doc_id: row.text for row in kept.collect()}
+    assert found == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n\n{own[3]}", 2: texts[2]}
+
+
 def _corpus(spark, root: str, texts: list[str | None]) -> None:
     rows = [(n, text, "en", "s", len(text or ""), "mine", "mine", 7, 8) for n, text in enumerate(texts)]
     spark.createDataFrame(rows, CLASHING).write.parquet(f"{root}/documents.parquet")
