@@ -17,7 +17,8 @@ from lanevault.plans.estate import Estate
 from lanevault.sources import bucketed
 from lanevault.streaming.copies import stream_copy_progress
 from lanevault.streaming.listing import new_r1_files_batch, stream_listing_dedup, stream_new_r1_files, stream_ready_lanes
-from lanevault.streaming.verdicts import stream_request_verdicts
+from lanevault.sources.machine_types import MachineTypes
+from lanevault.streaming.verdicts import request_news, stream_request_verdicts
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from tests.estate_builder import SCHEMAS, EstateBuilder, at, lane_set
@@ -283,3 +284,21 @@ def test_late_rows_alone_change_a_waiting_verdict(spark):
     tables["fs_entries"] = spark.createDataFrame([(f"/archive/{run}_L001", None, True, at(9), at(9), "c")], SCHEMAS["fs_entries"])
     arrive("fs_entries", "true")  # an accepted request keeps its folder once it is there
     assert verdicts()[0] == {1: None, 2: None}
+
+
+def test_only_requests_that_watch_a_path_hear_of_it(spark):
+    run = "240822_M07715_0091_000000000-KQ4TZ"
+    builder = EstateBuilder()
+    watched = lane_set(builder, run, "M07715", "91", "000000000-KQ4TZ", 1)
+    others = lane_set(builder, run, "M07715", "91", "000000000-KQ4TZ", 2)
+    builder.request(watched["R1"], f"/seq/{run}/sample_sheet.csv")
+    root = builder.write(spark)
+    tables = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("archive_requests", "fs_entries", "fastq_heads")]
+    news = request_news(*tables, MachineTypes.of(jobs.load_machine_types(spark, root)))
+    plan = news._jdf.queryExecution().optimizedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan  # a big listing must not pass through Python row by row
+    found = news.collect()
+    assert sum(row.request is not None for row in found) == 1
+    heard = {row.listing.path for row in found if row.listing} | {row.head.path for row in found if row.head}
+    assert set(watched.values()) <= heard
+    assert not heard & set(others.values())
