@@ -22,7 +22,7 @@ from lanevault.plans.folders import copy_tasks
 from lanevault.sources.files import HEAD_BYTES, local_path, read_heads, stat_paths
 from lanevault.sources.heads import read_first_lines
 
-#: Rows of a large folder that a task holds at once.
+#: Rows that a task holds at once.
 ROWS_PER_FRAME = 10_000
 
 LISTING_SCHEMA = T.StructType(
@@ -64,12 +64,9 @@ def crawl_listing(spark: SparkSession, roots: list[str], out_dir: str, storage_r
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                rows = _list_folder(path, storage_root, crawler)
-                while part := list(islice(rows, ROWS_PER_FRAME)):
-                    frame = pd.DataFrame(part, columns=LISTING_SCHEMA.names)
-                    yield frame.astype({"size_bytes": "Int64"})
+        rows = (row for batch in batches for path in batch["path"] for row in _list_folder(path, storage_root, crawler))
+        while part := list(islice(rows, ROWS_PER_FRAME)):
+            yield pd.DataFrame(part, columns=LISTING_SCHEMA.names).astype({"size_bytes": "Int64"})
 
     tops = spark.createDataFrame([(root.rstrip("/"),) for root in roots], "path string")
     known = stat_paths(tops.where("path <> ''"), storage_root).where("exists").drop("exists")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanevault.operators.names import FASTQ_NAME_PATTERN, with_name_fields
-from lanevault.sources.files import local_path
+from lanevault.sources.files import in_frames, local_path
 
 SPACE = b" \t\n\r\x0b\x0c"
 SCANNED = "path string, error string, reads long, foreign_reads long, unpaired_reads long"
@@ -80,11 +80,9 @@ def scan_fastq_files(paths: DataFrame, storage_root: str = "", tasks: int | None
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, r1_path in zip(batch["path"], batch["r1_path"]):
-                error, *counts = scan_file(local_path(storage_root, path), local_path(storage_root, r1_path))
-                found = pd.DataFrame([(path, error, *counts)], columns=["path", "error", "reads", "foreign_reads", "unpaired_reads"])
-                yield found.astype({name: "Int64" for name in ("reads", "foreign_reads", "unpaired_reads")})
+        pairs = (pair for batch in batches for pair in zip(batch["path"], batch["r1_path"]))
+        found = ((path, *scan_file(local_path(storage_root, path), local_path(storage_root, r1_path))) for path, r1_path in pairs)
+        yield from in_frames(found, ["path", "error", "reads", "foreign_reads", "unpaired_reads"])
 
     named = with_name_fields(paths.select("path").distinct()).where("name_error IS NULL")
     role_at = F.length("path") - F.length("file_name") + F.length(F.regexp_extract("file_name", FASTQ_NAME_PATTERN, 1)) + F.lit(len("Undetermined_S0_") + 1)

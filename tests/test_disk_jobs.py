@@ -18,6 +18,7 @@ from lanevault.operators.samples import parse_sheet, read_sheets, sample_table,
 from lanevault.plans.audit import audit_archives
 from lanevault.plans.crawl import crawl_storage
 from lanevault.plans.disk import archive_from_disk
+from lanevault.sources.files import in_frames
 from lanevault.plans.folders import JOURNAL, copy_tasks, open_claims, settle_folder, stage_file, staging_folder, write_archive
 from lanevault.plans.repair import repair_archives
 from lanevault.plans.restore import restore_archives
@@ -287,3 +288,10 @@ def test_reports_on_the_jobs_own_copies(spark):
     assert days == [(dt.date(2024, 5, 1), 2, 5, 1, 0), (dt.date(2024, 5, 2), 0, 0, 0, 1)]
     requests = spark.createDataFrame([(1, one), (2, one)], "request_id long, submitted_at timestamp")
     assert [(r.request_id, r.archive_path, r.latency_hours) for r in request_latency(requests, copies).collect()] == [(1, "/archive/a", 0.5)]
+
+
+def test_results_of_many_files_share_a_frame():
+    rows = [(f"/seq/{n}", None if n % 3 else 2**60 + n) for n in range(2500)]
+    frames = list(in_frames(iter(rows), ["path", "size"]))
+    assert [len(frame) for frame in frames] == [1000, 1000, 500]
+    assert [row for frame in frames for row in frame.itertuples(index=False, name=None)] == rows
