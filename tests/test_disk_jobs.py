@@ -112,6 +112,12 @@ def commit(rows: pd.DataFrame, root: str, run_id: str = "run") -> str | None:
     return settle_folder(rows.assign(md5=[md5 for md5, _ in staged], copy_error=None), final, run_id, "m.md5", False)
 
 
+def test_a_missing_source_makes_no_folder(scratch):
+    with pytest.raises(FileNotFoundError):
+        stage_file(f"{scratch}/nowhere", f"{scratch}/archive/staging", "a.gz", True)
+    assert not os.path.exists(f"{scratch}/archive")
+
+
 def test_second_attempt_keeps_the_folder_and_foreign_ones_are_refused(scratch):
     put(scratch, "/source", b"reads")
     rows = plan_rows(["/archive/a"])
