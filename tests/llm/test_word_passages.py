@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lanevault.llm.suffix_automaton import SuffixAutomaton
-from lanevault.llm.word_passages import WINDOW, keep_first_passages
+from lanevault.llm.word_passages import WINDOW, _cut, _find_anchors, keep_first_passages
 
 ODD = ["", None, " \n\t ", "one", "no break space é日本", "\x1c separators \x1f are letters \x85 here " * 9]
 
@@ -63,3 +65,19 @@ def test_repeated_ids_and_nothing(spark):
     counts = keep_first_passages(docs).groupBy("doc_id").agg(F.sum("n_removed").alias("n"), F.count(F.lit(1)).alias("rows"))
     assert {tuple(row) for row in counts.collect()} == {("a", 0, 1), ("b", 40, 3), (None, 0, 1)}
     assert keep_first_passages(docs.limit(0)).isEmpty()
+
+
+def test_memory_does_not_grow_with_the_batch():
+    """However many texts Spark hands over at once, only some of them are taken apart at a time."""
+    body = " ".join(_words(3, 300)).encode()
+    place = {"key": 1, "start": 0, "stop": 300, "before": 15}
+    peaks = []
+    for n in (1_000, 8_000):
+        texts = pa.RecordBatch.from_pydict({"doc": range(n), "body": [body] * n, "wanted": [[place]] * n})
+        tracemalloc.start()
+        for step in (_find_anchors, _cut):
+            for _ in step(iter([texts])):
+                pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
