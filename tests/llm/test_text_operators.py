@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -112,6 +113,22 @@ def test_token_files_hold_the_librarys_ids(spark):
     assert starts == np.cumsum([0, *(len(found[n]) for n in range(len(texts) - 1))]).tolist()
 
 
+def test_pieces_of_any_text_give_the_librarys_ids():
+    definition = _definition("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_str(definition), token_files.PieceEncoder(definition)
+    rng = random.Random(3)
+    signs = [*"abX1.,,. _'\n\t\v\0\x1c\x85\xa0\u3000\u200b\u00e9\u65e5", "  ", " ", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts), 2), strict=True):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_the_library_is_asked_once_for_a_word_before_different_stops():
+    encoder = token_files.PieceEncoder(_definition("byte_bpe_50k.json"))
+    encoder.encode(pa.array(["So many lanes, lanes. Lanes lanes... lanes"]), 2)
+    assert sorted(word for word in encoder._known.answers if "lanes" in word) == ["lanes"]
+
+
 def test_quality_counts_and_verdicts(spark):
     line = "one two three four five six seven eight"
     assert quality_rules.measure_text(f"{line}\n{line}\n \n#a")[:5] == (17, 66, 1, 1, 16)
