@@ -5,7 +5,9 @@ from __future__ import annotations
 import gzip
 import zlib
 from collections.abc import Iterator
-from itertools import islice, zip_longest
+from io import BufferedReader
+from itertools import groupby, islice, zip_longest
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from lanevault.operators.names import FASTQ_NAME_PATTERN, with_name_fields
 from lanevault.sources.files import in_frames, local_path
 
+BUFFER = 32 * 1024
 SPACE = b" \t\n\r\x0b\x0c"
 SCANNED = "path string, error string, reads long, foreign_reads long, unpaired_reads long"
 
@@ -32,7 +35,7 @@ class FastqReads:
     def __iter__(self) -> Iterator[bytes]:
         self.error = "empty_file"
         try:
-            with gzip.open(self._path) as file:
+            with BufferedReader(gzip.open(self._path), BUFFER) as file:
                 lines = (line.strip(SPACE) for line in file)
                 while read := list(islice(lines, 4)):
                     if self.error == "bad_record":
@@ -52,22 +55,29 @@ def _origin(header: bytes) -> list[bytes]:
     return header[1:].split(b" ", 1)[0].split(b":")[:4]
 
 
-def scan_file(path: str, r1_path: str) -> tuple[str | None, int | None, int | None, int | None]:
-    """``error, reads, foreign_reads, unpaired_reads`` of one file, read side by side with its R1."""
-    own, first = FastqReads(path), FastqReads(r1_path)
-    n_reads = foreign = unpaired = 0
-    origin = None
-    for header, other in zip_longest(own, first if r1_path != path else ()):
-        if header is not None:
-            origin = origin or _origin(header)
-            n_reads += 1
-            foreign += _origin(header) != origin
-        unpaired += header is None or other is None or header.split(b" ", 1)[0] != other.split(b" ", 1)[0]
-    if own.error:
-        return own.error, None, None, None
-    if r1_path == path:
-        return None, n_reads, foreign, 0
-    return None, n_reads, foreign, None if first.error else unpaired
+Found = tuple[str | None, int | None, int | None, int | None]
+
+
+def scan_lane(r1_path: str, paths: list[str]) -> list[Found]:
+    """``error, reads, foreign_reads, unpaired_reads`` of each file, all read side by side with their common R1."""
+    first = FastqReads(r1_path)
+    files = [first if path == r1_path else FastqReads(path) for path in paths]
+    others = [file for file in files if file is not first]
+    reads, foreign, unpaired = (dict.fromkeys([first, *others], 0) for _ in range(3))
+    origins: dict[FastqReads, list[bytes]] = {}
+    for headers in zip_longest(first, *others):
+        r1_name = headers[0] and headers[0].split(b" ", 1)[0]
+        for file, header in zip((first, *others), headers):
+            name = header and header.split(b" ", 1)[0]
+            if header is not None:
+                reads[file] += 1
+                origin = _origin(header)
+                foreign[file] += origin != origins.setdefault(file, origin)
+            unpaired[file] += name != r1_name
+    return [
+        (file.error, None, None, None) if file.error else (None, reads[file], foreign[file], None if first.error else unpaired[file])
+        for file in files
+    ]
 
 
 def scan_fastq_files(paths: DataFrame, storage_root: str = "", tasks: int | None = None) -> DataFrame:
@@ -75,17 +85,23 @@ def scan_fastq_files(paths: DataFrame, storage_root: str = "", tasks: int | None
 
     ``foreign_reads`` come from another instrument, run, flow cell or lane than the first
     one. ``unpaired_reads`` have another name than the read at the same place of the lane's
-    R1 file, or none there; null if R1 is missing or faulty. A file is read by one
-    task, line by line, so its size does not matter to memory.
+    R1 file, or none there; null if R1 is missing or faulty. The files of a lane are read
+    by one task, once and line by line, so their size does not matter to memory.
     """
 
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        pairs = (pair for batch in batches for pair in zip(batch["r1_path"], batch["path"]))
+        for r1_path, lane in groupby(pairs, key=itemgetter(0)):
+            files = [path for _, path in lane]
+            found = scan_lane(local_path(storage_root, r1_path), [local_path(storage_root, path) for path in files])
+            yield from ((path, *about) for path, about in zip(files, found))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = (pair for batch in batches for pair in zip(batch["path"], batch["r1_path"]))
-        found = ((path, *scan_file(local_path(storage_root, path), local_path(storage_root, r1_path))) for path, r1_path in pairs)
-        yield from in_frames(found, ["path", "error", "reads", "foreign_reads", "unpaired_reads"])
+        yield from in_frames(scan(batches), ["path", "error", "reads", "foreign_reads", "unpaired_reads"])
 
     named = with_name_fields(paths.select("path").distinct()).where("name_error IS NULL")
     role_at = F.length("path") - F.length("file_name") + F.length(F.regexp_extract("file_name", FASTQ_NAME_PATTERN, 1)) + F.lit(len("Undetermined_S0_") + 1)
     r1_path = F.overlay("path", F.lit("R1"), role_at)
-    spread = named.select("path", r1_path.alias("r1_path")).repartition(tasks or 4 * paths.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInPandas(run, SCANNED)
+    tasks = tasks or 4 * paths.sparkSession.sparkContext.defaultParallelism
+    spread = named.select("path", r1_path.alias("r1_path")).repartition(tasks, "r1_path")
+    return spread.sortWithinPartitions("r1_path").mapInPandas(run, SCANNED)

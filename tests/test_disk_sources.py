@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanevault.sources.disk_changes import DiskChangeSource
-from lanevault.sources.fastq_scan import scan_fastq_files
+from lanevault.sources.fastq_scan import scan_fastq_files, scan_lane
 from lanevault.sources.fastq_source import FastqHeaderSource
 
 
@@ -45,6 +45,16 @@ def test_scans_find_cut_foreign_and_unpaired_reads(spark, scratch):
     }
 
 
+def test_files_of_a_lane_are_read_once(scratch, monkeypatch):
+    lane = [f"{scratch}/Undetermined_S0_{role}_001.fastq.gz" for role in ("R1", "R2", "I1")]
+    for path, names in zip(lane, ("ab", "a", "abc")):
+        put(path, gzip.compress("".join(f"@M1:7:F:1:{name} 1\nA\n+\nF\n" for name in names).encode()))
+    opened, open_file = [], gzip.open
+    monkeypatch.setattr(gzip, "open", lambda path: opened.append(path) or open_file(path))
+    assert scan_lane(lane[0], lane) == [(None, 2, 0, 0), (None, 1, 0, 1), (None, 3, 0, 1)]
+    assert opened == lane
+
+
 @pytest.fixture
 def headers(spark, scratch):
     spark.dataSource.register(FastqHeaderSource)
