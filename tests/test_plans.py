@@ -6,9 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanevault.operators.checks import check_path_vs_header
-from lanevault.plans.estate import Estate
+from lanevault.plans.estate import Estate, spread_by_path
 from lanevault.sources.files import list_files
 from tests.conftest import data_dir
 
@@ -55,3 +56,10 @@ def test_listing_reads_no_content(spark):
     scan = [line for line in plan.splitlines() if "FileScan binaryFile" in line]
     assert scan and all("content" not in line for line in scan)
     assert [r.size_bytes for r in df.collect()] == [1000]
+
+
+def test_larger_tables_get_more_tasks_not_larger_ones(spark):
+    for rows in (1000, 4000):
+        paths = spark.range(rows).selectExpr("concat('/seq/', id) AS path")
+        sizes = [r["count"] for r in spread_by_path(paths, 100).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows and len(sizes) == rows // 100 and max(sizes) < 200
